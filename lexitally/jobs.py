@@ -1,0 +1,356 @@
+"""Ready-to-run jobs over a folder of tables.
+
+Each job takes a session and the folder holding the tables
+(``news_articles``, ``word_targets``, ``feed_records``,
+``article_corrections``, each ``<name>.parquet``) and returns a DataFrame.
+Jobs that save snapshots or keep stored tables write them under a fresh
+folder beneath the session's checkpoint folder (``spark.checkpoint.dir``)
+and return what they wrote, read back.
+
+The defaults are the news corpus's configuration: text column
+``description``, split ``test`` for the daily reports, and target list
+``news`` (``edge`` for the standalone target counts, which exercise the
+awkward entries).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexitally.functions.timefns import utc_date
+from lexitally.operators import approx, counts, naive_bayes, quality, targets, tokens, vocabulary
+from lexitally.operators.dedup import latest_by_key
+from lexitally.plans import reports
+from lexitally.plans.backfill import backfill_daily_snapshots
+from lexitally.plans.current_articles import CurrentArticleStore, count_unknown, current_articles
+from lexitally.plans.incremental import VocabularyStore
+from lexitally.plans.routing import route_articles, route_feed
+from lexitally.sources.corpus import read_corpus, read_table, spread
+from lexitally.sources.snapshots import read_dated_snapshots, read_snapshot, write_snapshot
+from lexitally.sources.storage import new_work_dir
+from lexitally.sources.targets import read_target_list, read_target_lists
+
+TEXT = "description"
+ARTICLES = "news_articles"
+
+
+def _articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The article table, pruned to ``columns`` and spread for tokenizing."""
+    df = read_table(spark, data_dir, ARTICLES)
+    return spread(df.select(*columns)) if columns else df
+
+
+# --- the corpus scan, row-level operators --------------------------------
+
+
+def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``test`` split of the ``news`` dataset, every column."""
+    return read_corpus(spark, data_dir, "news", "test")
+
+
+def select_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles served as a corpus: ``(article_id, description)``."""
+    return tokens.select_text(read_table(spark, data_dir, ARTICLES), "title", ["article_id"])
+
+
+def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.explode_tokens(_articles(spark, data_dir, "article_id", TEXT), TEXT, ["article_id"])
+
+
+def contains_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.flag_word(read_table(spark, data_dir, ARTICLES), "the", TEXT, ["article_id"])
+
+
+def scrub_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.scrubbed(read_table(spark, data_dir, ARTICLES), TEXT, ["article_id"])
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.tokenized(read_table(spark, data_dir, ARTICLES), TEXT, ["article_id"])
+
+
+def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens.with_token_count(read_table(spark, data_dir, ARTICLES), TEXT, ["article_id"])
+
+
+# --- whole-corpus counts --------------------------------------------------
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.row_count(read_table(spark, data_dir, ARTICLES))
+
+
+def total_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.total_words(_articles(spark, data_dir, TEXT), TEXT)
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship: occurrences of every word over all descriptions."""
+    return counts.word_counts(_articles(spark, data_dir, TEXT), TEXT)
+
+
+def word_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_doc_counts(_articles(spark, data_dir, TEXT), TEXT)
+
+
+def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_frequencies(_articles(spark, data_dir, TEXT), TEXT)
+
+
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.top_words(counts.word_counts(_articles(spark, data_dir, TEXT), TEXT), 20)
+
+
+def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_counts(_articles(spark, data_dir, "title"), "title")
+
+
+def headline_and_body_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _articles(spark, data_dir, "title", TEXT)
+    return vocabulary.multi_column_word_counts(df, ["title", TEXT], ["title_count", "description_count"])
+
+
+def target_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = read_target_list(spark, data_dir, "edge")
+    return targets.target_counts(_articles(spark, data_dir, TEXT), wanted, TEXT, "documents").select("word", "word_count")
+
+
+def target_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = read_target_list(spark, data_dir, "edge")
+    return targets.target_counts(_articles(spark, data_dir, TEXT), wanted, TEXT, "occurrences").select("word", "word_count")
+
+
+# --- grouped counts -------------------------------------------------------
+
+
+def word_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_counts(_articles(spark, data_dir, "split", TEXT), TEXT, ["split"])
+
+
+def word_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_counts(_articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
+
+
+def word_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_counts(_articles(spark, data_dir, "source", TEXT), TEXT, ["source"])
+
+
+def top_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    by_label = counts.word_counts(_articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
+    return counts.top_words_by(by_label, ["label"], 20)
+
+
+def target_doc_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = read_target_list(spark, data_dir, "news")
+    return targets.target_counts_by(_articles(spark, data_dir, "label", TEXT), wanted, ["label"], TEXT)
+
+
+def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _articles(spark, data_dir, "published_at", TEXT).where(F.col("published_at").isNotNull())
+    return counts.word_counts(df.select(utc_date("published_at").alias("day"), TEXT), TEXT, ["day"])
+
+
+def target_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = read_target_list(spark, data_dir, "news")
+    df = _articles(spark, data_dir, "published_at", TEXT).where(F.col("published_at").isNotNull())
+    return targets.target_counts_by(df.select(utc_date("published_at").alias("day"), TEXT), wanted, ["day"], TEXT)
+
+
+def token_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.token_count_summary(_articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
+
+
+def held_out_oov_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.out_of_vocabulary(_articles(spark, data_dir, "split", TEXT), TEXT)
+
+
+def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_class_balance(read_table(spark, data_dir, ARTICLES))
+
+
+# --- approximate statistics ----------------------------------------------
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_words(_articles(spark, data_dir, TEXT), TEXT)
+
+
+def approx_distinct_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_words(_articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_words(_articles(spark, data_dir, TEXT), TEXT, 20)
+
+
+def approx_token_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_token_count_percentiles(_articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
+
+
+# --- one row per article --------------------------------------------------
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_by_key(read_table(spark, data_dir, ARTICLES).select("article_id", "ingested_at", TEXT))
+
+
+def article_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.article_term_counts(_latest(spark, data_dir), TEXT)
+
+
+def article_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.article_vocabulary_size(_latest(spark, data_dir), TEXT)
+
+
+def unique_article_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.word_and_doc_counts(_latest(spark, data_dir), TEXT)
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.redelivery_audit(read_table(spark, data_dir, ARTICLES))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(read_table(spark, data_dir, ARTICLES))
+
+
+def validate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route rows to clean and quarantine tables; return every row's verdict."""
+    articles = read_table(spark, data_dir, ARTICLES)
+    work = new_work_dir(spark, "validate-articles")
+    route_articles(articles, f"{work}/clean", f"{work}/quarantine")
+    return quality.validate_articles(articles).select("article_id", "ingested_at", "valid", "reason")
+
+
+# --- corrections ------------------------------------------------------------
+
+
+def corrected_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections into a stored current-articles table, twice
+    (the second merge must change nothing), and return the table."""
+    articles = read_table(spark, data_dir, ARTICLES)
+    feed = read_table(spark, data_dir, "article_corrections")
+    store = CurrentArticleStore(spark, new_work_dir(spark, "current-articles"))
+    store.initialize(articles)
+    store.apply(feed)
+    store.apply(feed)
+    count_unknown(feed, articles)
+    return store.read()
+
+
+def corrected_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = current_articles(read_table(spark, data_dir, ARTICLES), read_table(spark, data_dir, "article_corrections"))
+    return counts.word_counts(current.select(TEXT), TEXT)
+
+
+# --- feed -------------------------------------------------------------------
+
+
+def records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the feed into parsed and quarantine tables; return the parsed."""
+    work = new_work_dir(spark, "records")
+    routed = route_feed(read_table(spark, data_dir, "feed_records"), f"{work}/parsed", f"{work}/quarantine")
+    return spark.read.parquet(routed.clean_path)
+
+
+def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_batch_quality(read_table(spark, data_dir, "feed_records"))
+
+
+def records_vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary snapshot of the descriptions of parsed feed records."""
+    work = new_work_dir(spark, "records-vocabulary")
+    routed = route_feed(read_table(spark, data_dir, "feed_records"), f"{work}/parsed", f"{work}/quarantine")
+    parsed = spread(spark.read.parquet(routed.clean_path).select(TEXT))
+    path = write_snapshot(counts.word_counts(parsed, TEXT), work, reports.VOCABULARY_PREFIX)
+    return read_snapshot(spark, path)
+
+
+# --- reports and snapshots -------------------------------------------------
+
+
+def target_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "reports")
+    path = reports.run_target_report(spark, data_dir, out, "news")
+    return read_snapshot(spark, path)
+
+
+def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "reports")
+    run = reports.run_vocabulary_report(spark, data_dir, out, "news")
+    return read_snapshot(spark, run.path)
+
+
+def both_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "reports")
+    paths = reports.run_reports(spark, data_dir, out, "news")
+    labelled = [read_snapshot(spark, paths[name]).select(F.lit(name).alias("report"), "word", "word_count")
+                for name in ("targets", "all")]
+    return labelled[0].unionByName(labelled[1])
+
+
+def list_target_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    corpus = read_corpus(spark, data_dir, "news", "test")
+    return reports.list_target_reports(corpus, read_target_lists(spark, data_dir), TEXT)
+
+
+def dated_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same snapshot twice for one date; the second replaces the first."""
+    rows = read_table(spark, data_dir, ARTICLES).select("article_id", TEXT)
+    out = new_work_dir(spark, "snapshots")
+    write_snapshot(rows, out, "word_count")
+    path = write_snapshot(rows, out, "word_count")
+    return read_snapshot(spark, path)
+
+
+def daily_vocabulary_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "daily-snapshots")
+    corpus = read_corpus(spark, data_dir, "news", "test").select("ingested_at", TEXT)
+    backfill_daily_snapshots(spark, corpus, out, reports.VOCABULARY_PREFIX)
+    return read_dated_snapshots(spark, out, reports.VOCABULARY_PREFIX)
+
+
+def incremental_vocabulary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up a new cumulative store through the latest ingest day, then
+    run again (which must find nothing pending) and return the store."""
+    store = VocabularyStore(spark, new_work_dir(spark, "vocabulary-store"))
+    corpus = read_table(spark, data_dir, ARTICLES).select("ingested_at", TEXT)
+    store.catch_up(corpus)
+    store.catch_up(corpus)
+    return store.counts()
+
+
+def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.vocabulary_growth(_articles(spark, data_dir, "ingested_at", TEXT), TEXT)
+
+
+# Cutoffs of the snapshot comparison: the vocabulary as of the start of
+# July 2024 against the start of October 2024.
+DIFF_CUTOFFS = (dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    c1, c2 = DIFF_CUTOFFS
+    return vocabulary.snapshot_diff(_articles(spark, data_dir, "ingested_at", TEXT), c1, c2, TEXT)
+
+
+# --- classifier -------------------------------------------------------------
+
+
+def label_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = naive_bayes.training_rows(_articles(spark, data_dir, "split", "label", TEXT))
+    return naive_bayes.train_weights(train, TEXT)
+
+
+def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on ``train``, store the model, score every ``test`` row."""
+    articles = read_table(spark, data_dir, ARTICLES)
+    model_path = f"{new_work_dir(spark, 'label-model')}/weights"
+    naive_bayes.train_weights(naive_bayes.training_rows(spread(articles.select("split", "label", TEXT))), TEXT) \
+        .write.parquet(model_path)
+    test = articles.where(F.col("split") == "test").select("article_id", "label", TEXT)
+    predicted = naive_bayes.predict(spark.read.parquet(model_path), test, TEXT)
+    return naive_bayes.score_predictions(predicted)
