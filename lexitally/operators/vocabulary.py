@@ -37,15 +37,20 @@ def multi_column_word_counts(df: DataFrame, text_cols: Sequence[str], names: Seq
     columns go through one generator and one aggregation, tagging each token
     with the column it came from.
     """
-    tagged_arrays = [
-        F.transform(tokenize(c), lambda t, i=i: F.struct(t.alias("w"), F.lit(i).alias("src")))
-        for i, c in enumerate(text_cols)
-    ]
+    # concat is NULL if any input is, so a NULL text contributes an empty list.
+    empty = F.array().cast("array<string>")
+    tagged_arrays = [F.transform(F.coalesce(tokenize(c), empty), _tagger(i)) for i, c in enumerate(text_cols)]
     tagged = df.select(F.inline(F.concat(*tagged_arrays)))
     per_col = [F.count(F.when(F.col("src") == i, 1)).alias(n) for i, n in enumerate(names)]
     return tagged.groupBy(F.col("w").alias(WORD)).agg(*per_col, F.count(F.lit(1)).alias("word_count"))
 
 
+def _tagger(source: int):
+    """A one-argument lambda for ``transform`` tagging a token with its
+    source column (a two-argument lambda would receive the array index)."""
+    return lambda t: F.struct(t.alias("w"), F.lit(source).alias("src"))
+
+
 def vocabulary_growth(articles: DataFrame, text_col: str = "description", day_of: str = "ingested_at") -> DataFrame:
     """Per UTC day of ``day_of``: tokens, distinct words, words seen for the
     first time, and the vocabulary size so far.

@@ -42,10 +42,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_HADOOP: dict[int, tuple] = {}
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    """Hadoop ``FileSystem`` and ``Path`` for ``path``. The JVM handles are
+    looked up once per SparkContext, since each lookup is a round trip."""
+    sc = spark.sparkContext
+    handles = _HADOOP.get(id(sc))
+    if handles is None or handles[0] is not sc:
+        handles = (sc, sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration())
+        _HADOOP[id(sc)] = handles
+    _, path_class, conf = handles
+    p = path_class(path)
+    return p.getFileSystem(conf), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -71,6 +81,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (same file system); false if it did not move."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    return bool(fs.rename(s, d))
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the same run (staging)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
