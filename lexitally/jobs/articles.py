@@ -11,7 +11,7 @@ from lexitally.jobs.common import ARTICLES, CORRECTIONS, TEXT, latest_articles
 from lexitally.operators import counts, quality, vocabulary
 from lexitally.plans.current_articles import CurrentArticleStore, count_unknown, current_articles
 from lexitally.plans.routing import route_articles
-from lexitally.sources.corpus import read_table, spread
+from lexitally.sources.corpus import read_table
 from lexitally.sources.storage import new_work_dir
 
 # The latest delivery of every article, in DuckDB.
@@ -49,7 +49,7 @@ FROM latest
 
 def unique_article_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and document counts with each article counted once."""
-    return counts.word_and_doc_counts(spread(latest_articles(spark, data_dir, TEXT)), TEXT)
+    return counts.word_and_doc_counts(latest_articles(spark, data_dir, TEXT), TEXT)
 
 
 UNIQUE_ARTICLE_WORD_COUNTS_SQL = f"""
@@ -154,8 +154,11 @@ SELECT * FROM cur
 def corrected_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over current articles: one delivery each, corrected,
     deleted ones left out."""
-    current = current_articles(read_table(spark, data_dir, ARTICLES), read_table(spark, data_dir, CORRECTIONS))
-    return counts.word_counts(spread(current.select(TEXT)), TEXT)
+    # Only the key, arrival time and text are read: max_by keeps whole rows,
+    # so pruning has to happen before the latest delivery is picked.
+    rows = read_table(spark, data_dir, ARTICLES).select("article_id", "ingested_at", TEXT)
+    current = current_articles(rows, read_table(spark, data_dir, CORRECTIONS))
+    return counts.word_counts(current.select(TEXT), TEXT)
 
 
 CORRECTED_WORD_COUNTS_SQL = f"""

@@ -67,9 +67,10 @@ def with_revision_columns(articles: DataFrame) -> DataFrame:
         "description": "struct<revised_at:timestamp,correction_id:bigint,value:string>",
         "label": "struct<revised_at:timestamp,correction_id:bigint,value:int>",
     }
+    present = [f for f in CORRECTED_FIELDS if f in articles.columns]
     return articles.select(
         *articles.columns,
-        *[F.lit(None).cast(rev_type[f]).alias(f"{f}_rev") for f in CORRECTED_FIELDS],
+        *[F.lit(None).cast(rev_type[f]).alias(f"{f}_rev") for f in present],
         F.lit(None).cast("timestamp").alias("last_revised_at"),
     )
 
@@ -105,7 +106,7 @@ def apply_state(current: DataFrame, state: DataFrame) -> DataFrame:
 
 def without_revision_columns(current: DataFrame) -> DataFrame:
     """The published view of a current table."""
-    return current.drop(*[f"{f}_rev" for f in CORRECTED_FIELDS])
+    return current.drop(*[f"{f}_rev" for f in CORRECTED_FIELDS if f"{f}_rev" in current.columns])
 
 
 def unknown_corrections(corrections: DataFrame, articles: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def predict(
     # recomputed task assigns the same ids.
     rows = docs.select(F.monotonically_increasing_id().alias("_doc"), *keep, text_col)
     tokens = rows.select("_doc", *keep, F.explode_outer(tokenize(text_col)).alias(WORD))
-    if fits(per_word, broadcast_rows):
+    # Size check on the long weight table (one row per label and word), so
+    # the pivot is not computed once for the check and again for the join.
+    if fits(weights, len(LABELS) * broadcast_rows):
         per_doc_word = tokens.select("*", F.lit(1).alias("_c"))
         lookup = F.broadcast(per_word)
     else:

@@ -28,7 +28,13 @@ from lexitally.sources.storage import StoredTable
 
 def current_articles(articles: DataFrame, corrections: DataFrame) -> DataFrame:
     """Current articles in one lazy plan: latest deliveries with the
-    corrections applied, deleted articles left out, plus ``last_revised_at``."""
+    corrections applied, deleted articles left out, plus ``last_revised_at``.
+
+    ``articles`` needs ``article_id`` and ``ingested_at``; of the corrected
+    fields only those present are updated. Select just the columns a report
+    needs first: the latest-delivery step keeps whole rows, so columns it
+    carries are read even if nothing later uses them.
+    """
     base = with_revision_columns(latest_by_key(articles))
     return without_revision_columns(apply_state(base, correction_state(corrections)))
 

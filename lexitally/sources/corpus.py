@@ -84,15 +84,28 @@ def with_text_column(spec: CorpusSpec, text_column: str) -> CorpusSpec:
     return replace(spec, text_column=text_column)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in too few partitions over the cluster.
+# Smallest estimated scan (bytes on disk) worth spreading: below it one task
+# tokenizes the text faster than a shuffle could hand it out.
+SPREAD_MIN_BYTES = 1 << 20
 
-    A large, well-split corpus already has far more scan partitions than
-    cores and is returned unchanged, with no shuffle. A corpus stored as a
-    few big files or row groups would leave tokenizing to a handful of
-    tasks; it gets one round-robin repartition before the expensive work.
+
+def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan that would arrive in too few partitions.
+
+    Call it on a scan (after column pruning and filters), before the
+    tokenizing. The decision uses the optimizer's size estimate of the scan,
+    which executes nothing: an input of at least ``min_partitions`` times
+    ``spark.sql.files.maxPartitionBytes`` is already split by Spark into that
+    many partitions and is returned unchanged, with no shuffle. A smaller
+    input, which may sit in a few files or row groups, gets one round-robin
+    repartition so tokenizing runs on every core; a tiny one is left alone.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    ))
+    if size < min_bytes or size >= target * split:
         return df
     return df.repartition(target)
