@@ -12,6 +12,8 @@ same table as applying everything once in revision order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from lexitally.operators.corrections import (
 from lexitally.operators.dedup import latest_by_key
 from lexitally.sources.storage import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def current_articles(articles: DataFrame, corrections: DataFrame) -> DataFrame:
     """Current articles in one lazy plan: latest deliveries with the
@@ -66,4 +70,7 @@ class CurrentArticleStore:
 
 
 def count_unknown(corrections: DataFrame, articles: DataFrame) -> int:
-    return unknown_corrections(corrections, articles).agg(F.count(F.lit(1))).first()[0]
+    """Number of corrections naming an article never delivered; logged."""
+    n = unknown_corrections(corrections, articles).agg(F.count(F.lit(1))).first()[0]
+    log.info("%d corrections name an unknown article and were ignored", n)
+    return n

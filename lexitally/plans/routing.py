@@ -7,6 +7,7 @@ the writes rather than with extra passes.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from lexitally.operators.quality import validate_articles
 from lexitally.sources.feed import classify_records, parsed_records, quarantined_records
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Routed:
@@ -42,6 +45,7 @@ def route_articles(articles: DataFrame, clean_path: str, quarantine_path: str, t
         )
     finally:
         checked.unpersist()
+    log.info("articles: %d clean rows to %s, %d quarantined to %s", n_clean, clean_path, n_bad, quarantine_path)
     return Routed(clean_path, quarantine_path, n_clean, n_bad)
 
 
@@ -54,4 +58,5 @@ def route_feed(records: DataFrame, parsed_path: str, quarantine_path: str) -> Ro
         n_bad = _write_counted(quarantined_records(classified), quarantine_path, "quarantined")
     finally:
         classified.unpersist()
+    log.info("feed: %d records parsed to %s, %d quarantined to %s", n_parsed, parsed_path, n_bad, quarantine_path)
     return Routed(parsed_path, quarantine_path, n_parsed, n_bad)
