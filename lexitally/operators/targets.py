@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import is_single_token, tokenize
 from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 from lexitally.operators.tokens import WORD
+from lexitally.sources.targets import targets_from_words
 
 MEASURES = ("documents", "occurrences")
 
@@ -51,17 +52,19 @@ def _matched_counts(
 
 def target_counts(
     df: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Sequence[str | None],
     text_col: str = "description",
     measure: str = "documents",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per target entry: the target's columns plus ``word_count``.
 
-    ``targets`` needs a ``word`` column; other columns (``position``,
-    ``list_name``) are carried through. Rows come back ordered by the
-    target columns other than ``word``, i.e. in list order.
+    ``targets`` is a list of words or a table with a ``word`` column; other
+    columns (``position``, ``list_name``) are carried through. Rows come back
+    ordered by the target columns other than ``word``, i.e. in list order.
     """
+    if not isinstance(targets, DataFrame):
+        targets = targets_from_words(df.sparkSession, targets)
     matched = _matched_counts(df, targets, text_col, measure, (), broadcast_rows)
     order = [c for c in targets.columns if c != WORD]
     out = targets.join(matched, WORD, "left").select(
