@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import is_single_token, tokenize
+from lexitally.functions.text import tokenize
 from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 from lexitally.operators.tokens import WORD
 from lexitally.sources.targets import targets_from_words
@@ -30,20 +30,25 @@ from lexitally.sources.targets import targets_from_words
 MEASURES = ("documents", "occurrences")
 
 # Most target entries a per-group report expands into its (group, entry)
-# grid; the grid is built from the list held as a literal.
-MAX_GRID_TARGETS = 100_000
+# grid; the grid is built from the list held as a literal in the plan.
+MAX_GRID_TARGETS = 10_000
 
 
 def _matched_counts(
-    df: DataFrame, targets: DataFrame, text_col: str, measure: str, by: Sequence[str], broadcast_rows: int
+    df: DataFrame, targets: DataFrame, text_col: str, measure: str, by: Sequence[str], small: bool
 ) -> DataFrame:
+    """``(*by, word, _n)`` for the target words that occur. ``small`` says
+    the list passed its size check and may be broadcast."""
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}, not {measure!r}")
     tokens = tokenize(text_col)
     words = F.array_distinct(tokens) if measure == "documents" else tokens
     exploded = df.select(*by, F.explode(words).alias(WORD))
-    wanted = targets.select(WORD).where(is_single_token(WORD)).distinct()
-    if fits(wanted, broadcast_rows):
+    # Entries that are not a single token never equal one, so the join drops
+    # them; filtering them here would let Catalyst copy the test onto every
+    # token of the corpus.
+    wanted = targets.select(WORD).distinct()
+    if small:
         matched = exploded.join(F.broadcast(wanted), WORD, "left_semi")
         return matched.groupBy(*by, WORD).agg(F.count(F.lit(1)).alias("_n"))
     counted = exploded.groupBy(*by, WORD).agg(F.count(F.lit(1)).alias("_n"))
@@ -65,12 +70,17 @@ def target_counts(
     """
     if not isinstance(targets, DataFrame):
         targets = targets_from_words(df.sparkSession, targets)
-    matched = _matched_counts(df, targets, text_col, measure, (), broadcast_rows)
+    small = fits(targets, broadcast_rows)
+    matched = _matched_counts(df, targets, text_col, measure, (), small)
     order = [c for c in targets.columns if c != WORD]
     out = targets.join(matched, WORD, "left").select(
         *targets.columns, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("word_count")
     )
-    return out.orderBy(*order) if order else out
+    if not order:
+        return out
+    # A list that passed the size check is sorted in one partition, which
+    # needs no range-partitioning sample job; a larger one is range-sorted.
+    return out.coalesce(1).sortWithinPartitions(*order) if small else out.orderBy(*order)
 
 
 def target_counts_by(
@@ -94,7 +104,7 @@ def target_counts_by(
     grid_items = F.array(
         *[F.struct(F.lit(r["position"]).cast("int").alias("position"), F.lit(r[WORD]).cast("string").alias(WORD)) for r in entries]
     )
-    matched = _matched_counts(df, targets, text_col, measure, by, broadcast_rows)
+    matched = _matched_counts(df, targets, text_col, measure, by, fits(targets, broadcast_rows))
     groups = df.select(*by).distinct()
     if not entries:
         return groups.select(*by, F.lit(None).cast("string").alias(WORD), F.lit(0).cast("long").alias("word_count")).limit(0)

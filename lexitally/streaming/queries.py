@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.functions.text import is_single_token, tokenize
+from lexitally.functions.text import tokenize
 from lexitally.operators.counts import top_words
 from lexitally.operators.dedup import latest_by_key
+from lexitally.operators.sizing import fits
 from lexitally.operators.tokens import WORD
 from lexitally.plans.current_articles import CurrentArticleStore
 from lexitally.sources.feed import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_records, parsed_records, quarantined_records
@@ -86,14 +87,14 @@ def start_target_counts(
     tokens include it. Every target has a row (0) before any match."""
     spark = stream.sparkSession
     table = StoredTable(spark, store_root)
-    wanted = targets.select(WORD).where(is_single_token(WORD)).distinct()
+    wanted = targets.select(WORD).where(F.col(WORD).isNotNull()).distinct()
     if table.current_version() is None:
         table.commit({"data": wanted.select(WORD, F.lit(0).cast("long").alias("word_count"))})
     rows = stream if split is None else stream.where(F.col("split") == F.lit(split))
-    # The target list is a small static table: a stream-static semi join.
-    matched = rows.select(F.explode(F.array_distinct(tokenize(text_col))).alias(WORD)).join(
-        F.broadcast(wanted), WORD, "left_semi"
-    )
+    # The target list is a static table: a stream-static semi join, with the
+    # list broadcast once its size check passes.
+    lookup = F.broadcast(wanted) if fits(wanted) else wanted
+    matched = rows.select(F.explode(F.array_distinct(tokenize(text_col))).alias(WORD)).join(lookup, WORD, "left_semi")
     counts = matched.groupBy(WORD).agg(F.count(F.lit(1)).alias("word_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
