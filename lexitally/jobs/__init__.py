@@ -39,6 +39,7 @@ from lexitally.jobs.counts import (
     target_doc_counts,
     target_doc_counts_by_label,
     target_occurrences,
+    target_occurrences_by_split,
     title_word_counts,
     token_count_summary,
     top_words,
@@ -63,6 +64,7 @@ from lexitally.jobs.reports import (
     target_report,
     vocabulary_growth,
     vocabulary_report,
+    vocabulary_report_preview,
 )
 from lexitally.jobs.text import contains_word, corpus_scan, explode_tokens, scrub_text, select_text, token_count, tokenize
 
@@ -102,6 +104,7 @@ __all__ = [
     "target_doc_counts",
     "target_doc_counts_by_label",
     "target_occurrences",
+    "target_occurrences_by_split",
     "target_report",
     "title_word_counts",
     "token_count",
@@ -114,6 +117,7 @@ __all__ = [
     "validate_articles",
     "vocabulary_growth",
     "vocabulary_report",
+    "vocabulary_report_preview",
     "word_counts",
     "word_counts_by_label",
     "word_counts_by_source",

@@ -211,6 +211,24 @@ FROM l CROSS JOIN t LEFT JOIN c ON c.label IS NOT DISTINCT FROM l.label AND c.wo
 """
 
 
+def target_occurrences_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split present and ``news`` target entry: total occurrences of the
+    word in that split, the documented measure next to the document counts."""
+    wanted = read_target_list(spark, data_dir, "news")
+    df = articles(spark, data_dir, "split", TEXT)
+    return targets.target_counts_by(df, wanted, ["split"], TEXT, measure="occurrences")
+
+
+TARGET_OCCURRENCES_BY_SPLIT_SQL = """
+WITH t AS (SELECT position, word FROM word_targets WHERE list_name = 'news'),
+s AS (SELECT DISTINCT split FROM news_articles),
+d AS (SELECT split, unnest(regexp_extract_all(description, '[A-Za-z0-9]+')) AS word FROM news_articles),
+c AS (SELECT split, word, count(*) AS n FROM d GROUP BY split, word)
+SELECT s.split, t.word, coalesce(c.n, 0)::BIGINT AS word_count
+FROM s CROSS JOIN t LEFT JOIN c ON c.split = s.split AND c.word = t.word
+"""
+
+
 def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC publication day; rows without a publication time left out."""
     df = articles(spark, data_dir, "published_at", TEXT).where(F.col("published_at").isNotNull())

@@ -58,6 +58,22 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 VOCABULARY_REPORT_SQL = _TEST_WORD_COUNTS_SQL
 
 
+def vocabulary_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run today's vocabulary report and return its preview: the 20 most
+    frequent words read back from the written snapshot, with their rank."""
+    out = new_work_dir(spark, "reports")
+    run = reports.run_vocabulary_report(spark, data_dir, out, "news", preview=0)
+    return reports.snapshot_preview(spark, run.path, 20)
+
+
+VOCABULARY_REPORT_PREVIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY word_count DESC, word)::INTEGER AS rank, word, word_count
+FROM ({_TEST_WORD_COUNTS_SQL})
+ORDER BY word_count DESC, word
+LIMIT 20
+"""
+
+
 def both_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both of today's snapshots, labelled and read back."""
     out = new_work_dir(spark, "reports")

@@ -125,6 +125,20 @@ def run_vocabulary_report(
     return VocabularyRun(path=path, rows_in_split=rows, top=top)
 
 
+def snapshot_preview(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words of a vocabulary snapshot with their rank:
+    ``(rank, word, word_count)``, ties by word. Reads the snapshot only."""
+    top = top_words(read_snapshot(spark, path), k)
+    return top.select(F.row_number().over(_preview_order()).cast("int").alias("rank"), "word", "word_count")
+
+
+def _preview_order():
+    from pyspark.sql import Window
+
+    # Ranks the k rows of the preview only.
+    return Window.orderBy(F.col("word_count").desc(), F.col("word").asc())
+
+
 def run_reports(
     spark: SparkSession,
     source_dir: str | None,
