@@ -132,3 +132,74 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     before = sorted(tuple(r) for r in table.read().collect())
     upsert_by_key(table, spark.createDataFrame([("a", 5)], "word string, word_count long"), ["word"])
     assert sorted(tuple(r) for r in table.read().collect()) == before == [("a", 5), ("b", 1)]
+
+
+FEED_SCHEMA = "record_id long, batch_id long, received_at timestamp, payload string"
+# Made-up feed payloads for the test, one of them truncated.
+FEED = [
+    (1, 1, day(1), '{"label": 1, "title": "a", "description": "x y"}'),
+    (2, 1, day(1), '{"label": "2", "description": 5}'),
+    (3, 2, day(2), '{"label": 3, "description": "cut'),
+    (4, 2, day(2), None),
+    (5, 3, day(3), '{"label": 4, "split": "test", "published": "2024-03-03T10:00:00Z"}'),
+]
+
+
+def test_feed_ingest_is_exactly_once_across_restarts(spark, scratch):
+    from lexitally.sources.feed import split_feed
+
+    landing = os.path.join(scratch, "feed")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+
+    def land(rows, name):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    def run():
+        stream = read_file_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+        q = queries.start_records_ingest(stream, f"{scratch}/parsed", f"{scratch}/bad", f"{scratch}/ck")
+        q.awaitTermination()
+        assert q.exception() is None
+
+    land(FEED[:2], "a")
+    run()
+    land(FEED[2:], "b")
+    run()
+    run()
+    parsed, bad = split_feed(spark.createDataFrame(FEED, FEED_SCHEMA))
+    assert rows_sorted(queries.read_ingested(spark, f"{scratch}/parsed")) == rows_sorted(parsed)
+    assert rows_sorted(queries.read_ingested(spark, f"{scratch}/bad", quarantine=True)) == rows_sorted(bad)
+
+
+def test_corrections_stream_applies_late_arrivals_in_revision_order(spark, scratch):
+    from lexitally.plans.current_articles import CurrentArticleStore, current_articles
+
+    articles = spark.createDataFrame(
+        [(1, "test", 1, "t1", "d1", "s", day(1), day(1)), (2, "test", 2, "t2", "d2", "s", day(1), day(1))],
+        "article_id long, split string, label int, title string, description string, source string, "
+        "published_at timestamp, ingested_at timestamp",
+    )
+    schema = "correction_id long, article_id long, revised_at timestamp, op string, title string, description string, label int"
+    newer = [(2, 1, day(5), "update", "new", None, None), (3, 2, day(6), "delete", None, None, None)]
+    older = [(1, 1, day(4), "update", "old", "older text", 3), (4, 9, day(4), "update", "x", None, None)]
+    landing = os.path.join(scratch, "corrections")
+    store = CurrentArticleStore(spark, f"{scratch}/current")
+    store.initialize(articles)
+    stream_schema = spark.createDataFrame([], schema).schema
+
+    def run():
+        stream = read_file_stream(spark, f"{landing}/*", stream_schema, max_files_per_trigger=1)
+        q = queries.start_corrections_upsert(stream, store, f"{scratch}/ck")
+        q.awaitTermination()
+        assert q.exception() is None
+
+    spark.createDataFrame(newer, schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    run()
+    spark.createDataFrame(older, schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    run()
+    expected = current_articles(articles, spark.createDataFrame(newer + older, schema))
+    assert rows_sorted(store.read()) == rows_sorted(expected)
+    assert [(r["title"], r["description"], r["label"]) for r in store.read().collect()] == [("new", "older text", 3)]
+
+
+def rows_sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
