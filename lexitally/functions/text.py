@@ -11,8 +11,9 @@ whole-stage code generation on the executors and never call Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lexitally.functions.columns import ColumnOrName, to_col
 
@@ -37,6 +38,15 @@ def tokenize(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(to_col(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def tokens_of(df: DataFrame, column: str) -> Column:
+    """The token list of ``df[column]``: the column itself when it already
+    holds token lists (``array<string>``), else its text tokenized. Lets a
+    job tokenize once, keep the lists, and run several counts over them."""
+    if isinstance(df.schema[column].dataType, ArrayType):
+        return F.col(column)
+    return tokenize(column)
+
+
 def scrub_text(text: ColumnOrName) -> Column:
     """Replace each code point that is not an ASCII letter, digit or white
     space with exactly one space. No trimming, case change or collapsing."""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import count_of, tokenize
+from lexitally.functions.text import count_of, tokens_of
 from lexitally.operators.tokens import WORD, explode_distinct_tokens, explode_tokens
 
 
@@ -29,7 +29,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def total_words(df: DataFrame, text_col: str = "description") -> DataFrame:
     """One row: ``total_words``, the token total; 0 for an empty table."""
-    total = F.coalesce(F.sum(count_of(tokenize(text_col))), F.lit(0)).cast("long")
+    total = F.coalesce(F.sum(count_of(tokens_of(df, text_col))), F.lit(0)).cast("long")
     return df.agg(total.alias("total_words"))
 
 
@@ -56,7 +56,7 @@ def word_and_doc_counts(df: DataFrame, text_col: str = "description", by: Sequen
     tagged as documents in a single generator, so the corpus is scanned and
     tokenized once and shuffled once.
     """
-    tokens = tokenize(text_col)
+    tokens = tokens_of(df, text_col)
     occurrences = F.transform(tokens, lambda t: F.struct(t.alias("w"), F.lit(1).alias("o"), F.lit(0).alias("d")))
     documents = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("w"), F.lit(0).alias("o"), F.lit(1).alias("d")))
     tagged = df.select(*by, F.inline(F.concat(occurrences, documents)))
@@ -103,7 +103,7 @@ def token_count_summary(df: DataFrame, text_col: str = "description", by: Sequen
 
     NULL text counts as a row of 0 tokens.
     """
-    n = count_of(tokenize(text_col))
+    n = count_of(tokens_of(df, text_col))
     per_row = df.select(*by, n.alias("n"))
     return per_row.groupBy(*by).agg(
         _count("n_rows"),

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import tokenize
+from lexitally.functions.text import tokens_of
 from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 from lexitally.operators.tokens import WORD
 from lexitally.sources.targets import targets_from_words
@@ -41,7 +41,7 @@ def _matched_counts(
     the list passed its size check and may be broadcast."""
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}, not {measure!r}")
-    tokens = tokenize(text_col)
+    tokens = tokens_of(df, text_col)
     words = F.array_distinct(tokens) if measure == "documents" else tokens
     exploded = df.select(*by, F.explode(words).alias(WORD))
     # Entries that are not a single token never equal one, so the join drops

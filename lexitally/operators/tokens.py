@@ -1,4 +1,9 @@
-"""Row-level text operators: pick a text column, tokenize, explode."""
+"""Row-level text operators: pick a text column, tokenize, explode.
+
+Operators that explode or count tokens accept either a text column or a
+column that already holds token lists (see
+:func:`lexitally.functions.text.tokens_of`).
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import contains_word, count_of, scrub_text, tokenize
+from lexitally.functions.text import contains_word, count_of, scrub_text, tokenize, tokens_of
 
 WORD = "word"
 
@@ -29,12 +34,12 @@ def explode_tokens(df: DataFrame, text_col: str = "description", keep: Sequence[
     NULL or token-free text gives no rows; a word repeated in a row gives a
     row per occurrence.
     """
-    return df.select(*keep, F.explode(tokenize(text_col)).alias(WORD))
+    return df.select(*keep, F.explode(tokens_of(df, text_col)).alias(WORD))
 
 
 def explode_distinct_tokens(df: DataFrame, text_col: str = "description", keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct token of each row (document frequency input)."""
-    return df.select(*keep, F.explode(F.array_distinct(tokenize(text_col))).alias(WORD))
+    return df.select(*keep, F.explode(F.array_distinct(tokens_of(df, text_col))).alias(WORD))
 
 
 def tokenized(df: DataFrame, text_col: str = "description", keep: Sequence[str] = (), alias: str = "tokens") -> DataFrame:

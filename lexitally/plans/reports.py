@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import tokenize
 from lexitally.operators.counts import top_words, word_counts
 from lexitally.operators.targets import target_counts
 from lexitally.sources.corpus import CorpusSpec, read_corpus, resolve_dataset, spread
@@ -151,23 +152,23 @@ def run_reports(
 ) -> dict[str, str]:
     """Both reports for one dataset and run date, as one job.
 
-    The split is scanned and tokenized once and kept (memory and disk) for
-    both reports. Both results are computed and checkpointed before either
-    snapshot is written, so a failure while counting leaves both snapshots
-    of that date as they were; any failure raises, and success is only
-    returned once both snapshots are written.
+    The split is scanned and tokenized once; its token lists are kept
+    (memory and disk) for both reports. Both results are computed and
+    checkpointed before either snapshot is written, so a failure while
+    counting leaves both snapshots of that date as they were; any failure
+    raises, and success is only returned once both snapshots are written.
     """
     spec = _spec(dataset)
     text = text_col or spec.text_column
     wanted = resolve_targets(spark, source_dir, spec, targets)
     run_date = run_date or dt.datetime.now().date()
     corpus = spread(read_corpus(spark, source_dir, spec, split).select(text))
-    corpus = corpus.persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = corpus.select(tokenize(text).alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target_rows = target_counts(corpus, wanted, text).select("word", "word_count").checkpoint(eager=True)
-        vocab_rows = word_counts(corpus, text).checkpoint(eager=True)
+        target_rows = target_counts(tokens, wanted, "tokens").select("word", "word_count").checkpoint(eager=True)
+        vocab_rows = word_counts(tokens, "tokens").checkpoint(eager=True)
     finally:
-        corpus.unpersist()
+        tokens.unpersist()
     paths = {
         "targets": write_snapshot(target_rows, out_dir, TARGET_PREFIX, run_date),
         "all": write_snapshot(vocab_rows, out_dir, VOCABULARY_PREFIX, run_date),

@@ -145,3 +145,11 @@ def test_three_sentence_corpus(spark):
 
 def test_null_word_literal_never_matches(edge):
     assert edge.where(F.array_contains(tokenize("text"), F.lit(None).cast("string"))).count() == 0
+
+
+def test_counts_accept_token_lists(spark, edge):
+    tokenized = edge.select("id", tokenize("text").alias("tokens"))
+    assert sorted(counts.word_counts(tokenized, "tokens").collect()) == sorted(counts.word_counts(edge, "text").collect())
+    assert counts.total_words(tokenized, "tokens").first()[0] == 35
+    wanted = targets_from_words(spark, ["the", "Asia"])
+    assert targets.target_counts(tokenized, wanted, "tokens").collect() == targets.target_counts(edge, wanted, "text").collect()
