@@ -90,7 +90,7 @@ FROM r GROUP BY day
 
 
 def validate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route rows to clean and quarantine tables; return every row's verdict."""
+    """Route rows to clean and quarantine tables; return every row's check result."""
     rows = read_table(spark, data_dir, ARTICLES)
     work = new_work_dir(spark, "validate-articles")
     route_articles(rows, f"{work}/clean", f"{work}/quarantine")

@@ -45,7 +45,7 @@ EXPECTED_TOKENS = [
 
 
 def python_tokens(text):
-    """Brute-force reference: maximal runs of ASCII letters and digits."""
+    """Brute-force tokenizer: maximal runs of ASCII letters and digits."""
     return None if text is None else re.findall(r"[A-Za-z0-9]+", text)
 
 
