@@ -134,3 +134,16 @@ def test_both_reports_share_one_date(spark, scratch):
     assert paths["targets"].endswith("word_count_20250102.parquet")
     assert paths["all"].endswith("word_count_all_20250102.parquet")
     assert {r["word"]: r["word_count"] for r in spark.read.parquet(paths["targets"]).collect()} == {"the": 1, "Asia": 1}
+
+
+def test_command_line_writes_snapshots(spark, sf0001, scratch):
+    from lexitally.__main__ import main
+
+    out = os.path.join(scratch, "cli")
+    assert main(["process_data", "--source-dir", sf0001, "--out", out, "--run-date", "2025-02-03"]) == 0
+    assert main(["process_data_all", "--source-dir", sf0001, "--out", out, "--run-date", "2025-02-03"]) == 0
+    got = {r["word"]: r["word_count"] for r in spark.read.parquet(f"{out}/word_count_20250203.parquet").collect()}
+    assert set(got) == {"president", "the", "Asia"}
+    assert spark.read.parquet(f"{out}/word_count_all_20250203.parquet").count() > 0
+    with pytest.raises(ValueError):
+        main(["process_data", "--source-dir", sf0001, "--out", out, "--dataset", "nope"])
