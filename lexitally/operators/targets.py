@@ -44,10 +44,11 @@ def _matched_counts(
     tokens = tokens_of(df, text_col)
     words = F.array_distinct(tokens) if measure == "documents" else tokens
     exploded = df.select(*by, F.explode(words).alias(WORD))
-    # Entries that are not a single token never equal one, so the join drops
-    # them; filtering them here would let Catalyst copy the test onto every
-    # token of the corpus.
-    wanted = targets.select(WORD).distinct()
+    # A semi join only tests existence, so repeated entries need no
+    # de-duplication. Entries that are not a single token never equal one and
+    # simply match nothing; filtering them here would let Catalyst copy the
+    # test onto every token of the corpus.
+    wanted = targets.select(WORD)
     if small:
         matched = exploded.join(F.broadcast(wanted), WORD, "left_semi")
         return matched.groupBy(*by, WORD).agg(F.count(F.lit(1)).alias("_n"))
