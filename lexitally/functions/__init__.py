@@ -18,6 +18,7 @@ from lexitally.functions.text import (
     scrub_text,
     token_count,
     tokenize,
+    tokens_of,
 )
 from lexitally.functions.timefns import (
     micros_between,
@@ -44,6 +45,7 @@ __all__ = [
     "timestamp_field",
     "token_count",
     "tokenize",
+    "tokens_of",
     "utc_date",
     "utc_day_start",
 ]

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokenize
@@ -134,8 +134,6 @@ def snapshot_preview(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
 
 
 def _preview_order():
-    from pyspark.sql import Window
-
     # Ranks the k rows of the preview only.
     return Window.orderBy(F.col("word_count").desc(), F.col("word").asc())
 

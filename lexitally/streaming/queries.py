@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -146,8 +146,6 @@ def read_top_words(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def _rank_window():
-    from pyspark.sql import Window
-
     # At most k rows: the window runs over the stored top list only.
     return Window.orderBy(F.col("word_count").desc(), F.col(WORD).asc())
 
