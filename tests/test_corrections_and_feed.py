@@ -132,7 +132,7 @@ def test_feed_parsing_types_and_quarantine(spark):
     got = {r["record_id"]: r for r in parsed.collect()}
     assert sorted(got) == [1, 2, 3, 9]
     assert got[1]["label"] == 3 and got[1]["title"] == "A" and got[1]["split"] == "test"
-    assert got[1]["description"] == got[3]["description"].replace("café", "café") == "café x"
+    assert got[1]["description"] == got[3]["description"] == "café x"  # escaped and raw é agree
     assert got[1]["published_at"] == dt.datetime(2024, 4, 7, 16, 30, 39)
     assert got[2]["label"] is None and got[2]["title"] is None and got[2]["description"] is None
     assert got[2]["published_at"] == dt.datetime(2024, 4, 7, 16, 30, 39)
@@ -185,3 +185,29 @@ def test_late_arrival_truncates_toward_zero(spark):
     ]
     got = {r["day"]: tuple(r)[1:] for r in quality.late_arrival_report(spark.createDataFrame(rows, ARTICLE_SCHEMA)).collect()}
     assert got == {dt.date(2024, 5, 1): (2, 1, 1, 86400), dt.date(2024, 5, 2): (1, 0, 1, -43203)}
+
+
+def test_read_records_with_declared_schema(spark, scratch):
+    from lexitally.sources.feed import read_records
+
+    path = f"{scratch}/records.jsonl"
+    # Made-up JSON Lines records for the test; the third line is truncated.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"label": 1, "description": "caf\\u00e9 x", "extra": [1]}\n')
+        fh.write('{"label": 2, "description": null}\n')
+        fh.write('{"label": 3, "descr\n')
+    schema = "label int, description string, _corrupt_record string"
+    rows = sorted((tuple(r) for r in read_records(spark, path, schema).collect()), key=repr)
+    assert rows == sorted([(1, "café x", None), (2, None, None), (None, None, '{"label": 3, "descr')], key=repr)
+
+
+def test_corpus_in_another_format(spark, scratch):
+    from lexitally.operators.counts import word_counts
+    from lexitally.sources.corpus import CorpusSpec, read_corpus
+
+    spark.createDataFrame([("test", "a b a"), ("train", "c")], "split string, body string").write.json(
+        f"{scratch}/posts.json"
+    )
+    spec = CorpusSpec(name="posts", table="posts", text_column="body", format="json")
+    df = read_corpus(spark, scratch, spec, "test")
+    assert sorted(tuple(r) for r in word_counts(df, spec.text_column).collect()) == [("a", 2), ("b", 1)]
