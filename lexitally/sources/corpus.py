@@ -14,6 +14,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.sources.storage import file_size
+
 
 @dataclass(frozen=True)
 class CorpusSpec:
@@ -84,7 +86,7 @@ def with_text_column(spec: CorpusSpec, text_column: str) -> CorpusSpec:
     return replace(spec, text_column=text_column)
 
 
-# Smallest estimated scan (bytes on disk) worth spreading: below it one task
+# Smallest input (bytes on disk) worth spreading: below it one task
 # tokenizes the text faster than a shuffle could hand it out.
 SPREAD_MIN_BYTES = 1 << 20
 
@@ -93,19 +95,19 @@ def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SP
     """Spread a scan that would arrive in too few partitions.
 
     Call it on a scan (after column pruning and filters), before the
-    tokenizing. The decision uses the optimizer's size estimate of the scan,
-    which executes nothing: an input of at least ``min_partitions`` times
-    ``spark.sql.files.maxPartitionBytes`` is already split by Spark into that
-    many partitions and is returned unchanged, with no shuffle. A smaller
-    input, which may sit in a few files or row groups, gets one round-robin
-    repartition so tokenizing runs on every core; a tiny one is left alone.
+    tokenizing. A scan over at least ``min_partitions`` files (default: the
+    cluster's parallelism) already has that many partitions and is returned
+    unchanged, with no shuffle; this is the case for any large corpus, and
+    it is decided from the file listing alone. A scan over fewer files may
+    sit in a few big row groups that Spark cannot split: if those files
+    hold at least ``min_bytes``, it gets one round-robin repartition so
+    tokenizing runs on every core; a tiny one is left alone. Nothing is
+    executed to decide.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes")
-    ))
-    if size < min_bytes or size >= target * split:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= target:
+        return df
+    if sum(file_size(df.sparkSession, f) for f in files) < min_bytes:
         return df
     return df.repartition(target)

@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in all files under a folder."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it is absent."""
     fs, p = _fs(spark, path)
@@ -94,16 +100,6 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 class StoredTable:
     """A table kept as numbered, immutable versions under one folder.
 
