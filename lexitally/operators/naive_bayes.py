@@ -1,7 +1,7 @@
 """Multinomial naive Bayes over word counts, as Spark aggregations.
 
-Training counts every (label, word) pair with one aggregation that pivots the
-four labels into columns, so each vocabulary word is one row carrying its
+Training counts every (label, word) pair with one aggregation holding a
+conditional count per label, so each vocabulary word is one row carrying its
 four counts; unpivoting that row gives one weight per label and word,
 including zero counts, without joining labels against the vocabulary. The
 vocabulary size and per-label totals are scalar subqueries or a four-row
@@ -45,11 +45,10 @@ def train_weights(train: DataFrame, text_col: str = "description") -> DataFrame:
     ``log_prob = ln((n(l, w) + 1) / (T(l) + V))`` and
     ``log_prior = ln(rows(l) / rows)``."""
     tokens = train.select("label", F.explode(tokenize(text_col)).alias(WORD))
-    wide = (
-        tokens.groupBy(WORD)
-        .pivot("label", list(LABELS))
-        .agg(F.count(F.lit(1)))
-        .select(WORD, *[F.coalesce(F.col(str(l)), F.lit(0)).cast("long").alias(_label_col(l)) for l in LABELS])
+    # One aggregation with a conditional count per label (a pivot would add
+    # a second aggregation and shuffle).
+    wide = tokens.groupBy(WORD).agg(
+        *[F.count(F.when(F.col("label") == l, 1)).alias(_label_col(l)) for l in LABELS]
     )
     # One scalar subquery: [V, T(1), ..., T(4)].
     totals = wide.agg(F.array(F.count(F.lit(1)), *[F.sum(_label_col(l)) for l in LABELS])).scalar()
@@ -87,14 +86,14 @@ def predict(
     ``score(l) = log_prior(l) + sum over tokens in the training vocabulary
     of log_prob(l, w)``; other tokens are ignored and token-free text scores
     by the prior alone. ``weights`` should be a stored model table: it is
-    read once for the per-word weights and once for the priors.
+    read once for the per-word weights and once for the four priors.
     """
-    per_word = weights.groupBy(WORD).pivot("label", list(LABELS)).agg(F.first("log_prob")).select(
-        WORD, *[F.col(str(l)).alias(f"lp_{l}") for l in LABELS]
+    per_word = weights.groupBy(WORD).agg(
+        *[F.max(F.when(F.col("label") == l, F.col("log_prob"))).alias(f"lp_{l}") for l in LABELS]
     )
-    prior_row = weights.agg(
-        F.array(*[F.max(F.when(F.col("label") == l, F.col("log_prior"))) for l in LABELS])
-    ).scalar()
+    # One prior per label: four numbers, read once.
+    priors = {r["label"]: r["p"] for r in weights.groupBy("label").agg(F.max("log_prior").alias("p")).collect()}
+    prior_row = [F.lit(priors.get(l)).cast("double") for l in LABELS]
 
     # A row id taken straight after the scan, before any shuffle, so a
     # recomputed task assigns the same ids.
