@@ -46,8 +46,8 @@ def current_articles(articles: DataFrame, corrections: DataFrame) -> DataFrame:
 class CurrentArticleStore:
     """Current articles kept under ``root``, merged in place by version."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        self.table = StoredTable(spark, root, keep=keep)
 
     def initialize(self, articles: DataFrame) -> int:
         """Commit the latest delivery of every article as the base version."""

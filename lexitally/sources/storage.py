@@ -108,15 +108,22 @@ class StoredTable:
     marker. Readers only see the highest version that has a marker, so a job
     that dies half-way leaves the previous version current, and a merge can
     read version N while it writes N+1 without overwriting its own input.
-    Earlier versions stay in place as the table's history.
+
+    Earlier versions stay in place as the table's history, except that a
+    table opened with ``keep`` removes versions that this same object
+    committed once ``keep`` newer ones exist, so a long-running stream does
+    not pile up one version per micro-batch. Versions written by other runs
+    are never removed.
     """
 
     MARKER = "_COMMITTED"
     _VERSION = re.compile(r"^v(\d{8})$")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._own: list[int] = []
 
     def _versions(self) -> list[int]:
         found = []
@@ -130,10 +137,12 @@ class StoredTable:
         return f"{self.root}/v{version:08d}"
 
     def current_version(self) -> int | None:
-        committed = [
-            v for v in self._versions() if path_exists(self.spark, f"{self._dir(v)}/{self.MARKER}")
-        ]
-        return committed[-1] if committed else None
+        """The highest committed version; checks markers from the newest
+        version down, so it usually costs one lookup."""
+        for v in reversed(self._versions()):
+            if path_exists(self.spark, f"{self._dir(v)}/{self.MARKER}"):
+                return v
+        return None
 
     def read(self, part: str = "data", version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
@@ -152,4 +161,8 @@ class StoredTable:
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{self._dir(version)}/{part}")
         write_text(self.spark, f"{self._dir(version)}/{self.MARKER}", str(version))
+        self._own.append(version)
+        if self.keep is not None:
+            while len(self._own) > max(self.keep, 1):
+                remove_own_dir(self.spark, self._dir(self._own.pop(0)))
         return version

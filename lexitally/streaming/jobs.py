@@ -83,7 +83,7 @@ STREAMING_RECORDS_INGEST_SQL = RECORDS_SCAN_SQL
 
 def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-corrections")
-    store = CurrentArticleStore(spark, f"{work}/store")
+    store = CurrentArticleStore(spark, f"{work}/store", keep=queries.RETAINED_VERSIONS)
     store.initialize(read_table(spark, data_dir, ARTICLES))
     _run(queries.start_corrections_upsert(_stream(spark, data_dir, CORRECTIONS), store, f"{work}/checkpoint"))
     return store.read()

@@ -33,6 +33,10 @@ from lexitally.streaming.sinks import append_epoch, upsert_by_key
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Versions of a stored table a running stream keeps: the current one and the
+# one before it, which a reader may still be scanning.
+RETAINED_VERSIONS = 2
+
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler: Callable, mode: str, trigger: dict | None) -> StreamingQuery:
     writer = (
@@ -58,7 +62,7 @@ def start_word_counts(
     stream: DataFrame, store_root: str, checkpoint: str, text_col: str = "description", trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``(word, word_count)`` over every arrived row in ``store_root``."""
-    table = StoredTable(stream.sparkSession, store_root)
+    table = StoredTable(stream.sparkSession, store_root, keep=RETAINED_VERSIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(table, batch, [WORD])
@@ -86,7 +90,7 @@ def start_target_counts(
     """Keep, per target word, the number of arrived rows of ``split`` whose
     tokens include it. Every target has a row (0) before any match."""
     spark = stream.sparkSession
-    table = StoredTable(spark, store_root)
+    table = StoredTable(spark, store_root, keep=RETAINED_VERSIONS)
     wanted = targets.select(WORD).where(F.col(WORD).isNotNull()).distinct()
     if table.current_version() is None:
         table.commit({"data": wanted.select(WORD, F.lit(0).cast("long").alias("word_count"))})
@@ -122,8 +126,8 @@ def start_top_words(
     """Keep the running counts under ``<store_root>/counts`` and, after each
     batch, the ``k`` most frequent words under ``<store_root>/top``."""
     spark = stream.sparkSession
-    counts_table = StoredTable(spark, f"{store_root}/counts")
-    top_table = StoredTable(spark, f"{store_root}/top")
+    counts_table = StoredTable(spark, f"{store_root}/counts", keep=RETAINED_VERSIONS)
+    top_table = StoredTable(spark, f"{store_root}/top", keep=RETAINED_VERSIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if upsert_by_key(counts_table, batch, [WORD]) is None:
@@ -211,7 +215,7 @@ def start_latest_articles(
 ) -> StreamingQuery:
     """Keep one row per article, the latest delivery winning; an older
     delivery arriving late never replaces a newer one."""
-    table = StoredTable(stream.sparkSession, store_root)
+    table = StoredTable(stream.sparkSession, store_root, keep=RETAINED_VERSIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -70,6 +70,16 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert [r["x"] for r in table.read().collect()] == [3]
 
 
+def test_retention_removes_only_own_older_versions(spark, scratch):
+    root = f"{scratch}/kept"
+    StoredTable(spark, root).commit({"data": spark.createDataFrame([(0,)], "x int")})  # an earlier run
+    table = StoredTable(spark, root, keep=2)
+    for x in (1, 2, 3, 4):
+        table.commit({"data": spark.createDataFrame([(x,)], "x int")})
+    assert sorted(os.listdir(root)) == ["v00000001", "v00000004", "v00000005"]
+    assert [r["x"] for r in table.read().collect()] == [4]
+
+
 def test_backfill_writes_one_snapshot_per_day_and_reruns_replace(spark, scratch):
     corpus = spark.createDataFrame(ROWS, SCHEMA).where("split = 'test'")
     out = os.path.join(scratch, "snaps")
