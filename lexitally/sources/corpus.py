@@ -22,7 +22,8 @@ class CorpusSpec:
     """Where a corpus lives and how reports read it.
 
     ``table`` is resolved against the folder given to :func:`read_corpus`
-    (``<folder>/<table>.parquet``) unless ``path`` names the data directly.
+    (``<folder>/<table>.parquet``) unless ``path`` names the data directly,
+    or, with ``catalog=True``, read as a table of the session's catalog.
     """
 
     name: str
@@ -33,6 +34,7 @@ class CorpusSpec:
     format: str = "parquet"
     path: str | None = None
     options: dict = field(default_factory=dict)
+    catalog: bool = False
 
     def location(self, source_dir: str | None) -> str:
         if self.path:
@@ -75,7 +77,10 @@ def read_corpus(
     anything is read.
     """
     spec = dataset if isinstance(dataset, CorpusSpec) else resolve_dataset(dataset)
-    df = spark.read.format(spec.format).options(**spec.options).load(spec.location(source_dir))
+    if spec.catalog:
+        df = spark.table(spec.table)
+    else:
+        df = spark.read.format(spec.format).options(**spec.options).load(spec.location(source_dir))
     if split is not None:
         df = df.where(F.col(spec.split_column) == F.lit(split))
     return df

@@ -211,3 +211,13 @@ def test_corpus_in_another_format(spark, scratch):
     spec = CorpusSpec(name="posts", table="posts", text_column="body", format="json")
     df = read_corpus(spark, scratch, spec, "test")
     assert sorted(tuple(r) for r in word_counts(df, spec.text_column).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_corpus_from_the_catalog(spark):
+    from lexitally.sources.corpus import CorpusSpec, read_corpus
+
+    spark.createDataFrame([("test", "x y"), ("train", "z")], "split string, body string").createOrReplaceTempView(
+        "posts_view"
+    )
+    spec = CorpusSpec(name="posts", table="posts_view", text_column="body", catalog=True)
+    assert [tuple(r) for r in read_corpus(spark, None, spec, "test").collect()] == [("test", "x y")]
