@@ -29,10 +29,13 @@ from lexitally.sources.targets import targets_from_words
 
 MEASURES = ("documents", "occurrences")
 
-# Most target entries a per-group report expands into its (group, entry)
-# grid; the grid is built from the list held as a literal in the plan.
+# Most target entries a per-group report expands from a literal in the plan;
+# longer lists build the (group, entry) grid with a bucketed join.
 MAX_GRID_TARGETS = 10_000
 
+# Buckets of that join: each group row is repeated this many times.
+GRID_BUCKETS = 64
+
 
 def _matched_counts(
     df: DataFrame, targets: DataFrame, text_col: str, measure: str, by: Sequence[str], small: bool
@@ -95,23 +98,39 @@ def target_counts_by(
     """Per group value present in ``df`` and per target entry:
     ``(*by, word, word_count)``, with 0 where the word never occurs.
 
-    The groups come from a scan of the grouping columns alone; the list,
-    after a size check, is expanded for each group from a literal, so the
-    grid needs no join between the two.
+    The groups come from a scan of the grouping columns alone. A list of up
+    to :data:`MAX_GRID_TARGETS` entries is expanded for each group from a
+    literal, so the grid needs no join. A longer list is never brought to
+    the driver: each group row is repeated into :data:`GRID_BUCKETS` buckets,
+    each entry is given one bucket, and an equi-join on the bucket yields
+    every (group, entry) pair exactly once, spread over the buckets.
     """
-    if not fits(targets, MAX_GRID_TARGETS):
-        raise ValueError(f"a per-group target report takes at most {MAX_GRID_TARGETS} entries")
-    entries = targets.select("position", WORD).orderBy("position").collect()
-    grid_items = F.array(
-        *[F.struct(F.lit(r["position"]).cast("int").alias("position"), F.lit(r[WORD]).cast("string").alias(WORD)) for r in entries]
-    )
-    matched = _matched_counts(df, targets, text_col, measure, by, fits(targets, broadcast_rows))
+    small = fits(targets, broadcast_rows)
+    matched = _matched_counts(df, targets, text_col, measure, by, small)
     groups = df.select(*by).distinct()
-    if not entries:
-        return groups.select(*by, F.lit(None).cast("string").alias(WORD), F.lit(0).cast("long").alias("word_count")).limit(0)
-    grid = groups.select(*by, F.inline(grid_items))
+    if fits(targets, MAX_GRID_TARGETS):
+        grid = _literal_grid(groups, targets, by)
+    else:
+        grid = _bucketed_grid(groups, targets, by)
     keys = [*by, WORD]
     joined = grid.join(matched, [grid[c].eqNullSafe(matched[c]) for c in keys], "left")
     return joined.select(
         *[grid[c] for c in keys], F.coalesce(matched["_n"], F.lit(0)).cast("long").alias("word_count")
     )
+
+
+def _literal_grid(groups: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    entries = targets.select("position", WORD).orderBy("position").collect()
+    items = F.array(
+        *[F.struct(F.lit(r["position"]).cast("int").alias("position"), F.lit(r[WORD]).cast("string").alias(WORD))
+          for r in entries]
+    )
+    empty = F.array().cast("array<struct<position:int,word:string>>")
+    return groups.select(*by, F.inline(items if entries else empty))
+
+
+def _bucketed_grid(groups: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    bucket = "_bucket"
+    spread_groups = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(GRID_BUCKETS - 1))).alias(bucket))
+    keyed = targets.select("position", WORD, F.pmod(F.xxhash64("position", WORD), F.lit(GRID_BUCKETS)).alias(bucket))
+    return spread_groups.join(keyed, bucket).select(*by, "position", WORD)

@@ -65,6 +65,16 @@ def test_grouped_targets_fill_zero_for_every_group(spark):
     assert got == [(-1, "the", 1), (-1, "zzz", 0), (1, "the", 1), (1, "zzz", 0), (2, "the", 0), (2, "zzz", 0)]
 
 
+def test_long_target_list_grid_by_buckets_agrees(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "the x"), (2, "y"), (None, "the the")], "label int, description string")
+    wanted = targets_from_words(spark, ["the", "zzz", "the", None, "y"])
+    short = sorted((tuple(r) for r in targets.target_counts_by(df, wanted, ["label"]).collect()), key=repr)
+    monkeypatch.setattr(targets, "MAX_GRID_TARGETS", 2)
+    long = sorted((tuple(r) for r in targets.target_counts_by(df, wanted, ["label"]).collect()), key=repr)
+    assert short == long
+    assert len(long) == 3 * 5
+
+
 def test_snapshot_path_and_overwrite(spark, scratch):
     day = dt.date(2024, 3, 1)
     a = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k long, v string")
