@@ -28,6 +28,7 @@ from lexitally.operators.counts import top_words, word_counts
 from lexitally.operators.targets import target_counts
 from lexitally.sources.corpus import CorpusSpec, read_corpus, resolve_dataset, spread
 from lexitally.sources.snapshots import read_snapshot, write_snapshot
+from lexitally.sources.storage import checkpoint_root
 from lexitally.sources.targets import read_target_list, targets_from_words
 
 log = logging.getLogger(__name__)
@@ -160,6 +161,7 @@ def run_reports(
     text = text_col or spec.text_column
     wanted = resolve_targets(spark, source_dir, spec, targets)
     run_date = run_date or dt.datetime.now().date()
+    checkpoint_root(spark)  # the results are checkpointed before any write
     corpus = spread(read_corpus(spark, source_dir, spec, split).select(text))
     tokens = corpus.select(tokenize(text).alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
