@@ -29,8 +29,10 @@ class Routed:
 
 
 def _write_counted(df: DataFrame, path: str, name: str) -> int:
+    """Write ``df`` to a new table at ``path`` (an existing one is an error,
+    never overwritten) and return its row count, observed during the write."""
     seen = Observation(name)
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
     return int(seen.get.get("n", 0))
 
 

@@ -39,5 +39,7 @@ def append_epoch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one micro-batch under ``<root>/batch=<id>``; a replay of the
     same batch replaces exactly that folder."""
     path = f"{root.rstrip('/')}/batch={int(batch_id)}"
+    # Only this query writes batch folders under its root; a replayed batch
+    # replaces the output its own earlier attempt left for the same id.
     df.write.mode("overwrite").parquet(path)
     return path
