@@ -29,7 +29,7 @@ from lexitally.operators.targets import target_counts
 from lexitally.sources.corpus import CorpusSpec, read_corpus, resolve_dataset, spread
 from lexitally.sources.snapshots import read_snapshot, write_snapshot
 from lexitally.sources.storage import checkpoint_root
-from lexitally.sources.targets import read_target_list, targets_from_words
+from lexitally.sources.targets import DEFAULT_TARGET_WORDS, read_target_list, targets_from_words
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +54,12 @@ def resolve_targets(
     spark: SparkSession, source_dir: str | None, spec: CorpusSpec, targets: Sequence[str | None] | DataFrame | None
 ) -> DataFrame:
     """The target table for a report: an explicit list (type-checked), a
-    DataFrame with ``position`` and ``word``, or the dataset's configured
-    list read from ``word_targets``."""
+    DataFrame with ``position`` and ``word``, the dataset's configured list
+    read from ``word_targets`` in ``source_dir``, or, with neither, the
+    default list ``president``, ``the``, ``Asia``."""
     if targets is None:
         if source_dir is None:
-            raise ValueError("no target list given and no source folder to read one from")
+            return targets_from_words(spark, DEFAULT_TARGET_WORDS)
         return read_target_list(spark, source_dir, spec.target_list)
     if isinstance(targets, DataFrame):
         return targets.select("position", "word")

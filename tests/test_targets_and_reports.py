@@ -127,6 +127,13 @@ def test_target_report_writes_dated_snapshot(spark, scratch):
         reports.run_target_report(spark, None, out, spec, ["the", 3])
 
 
+def test_target_report_defaults_to_the_configured_words(spark, scratch):
+    spec = _fixture_spec(spark, scratch)
+    path = reports.run_target_report(spark, None, os.path.join(scratch, "out"), spec, run_date="2025-03-02")
+    assert [(r["word"], r["word_count"]) for r in spark.read.parquet(path).collect()] == [
+        ("president", 1), ("the", 1), ("Asia", 1)]
+
+
 def test_vocabulary_report_records_rows_and_preview(spark, scratch):
     spec = _fixture_spec(spark, scratch)
     run = reports.run_vocabulary_report(spark, None, os.path.join(scratch, "out"), spec, run_date="2025-03-01")
