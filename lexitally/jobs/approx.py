@@ -18,6 +18,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words per label (null label its own group; 0 for a
+    label without tokens)."""
     return approx.approx_distinct_words(articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
 
 
@@ -27,4 +29,6 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_token_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of per-row token counts per
+    label."""
     return approx.approx_token_count_percentiles(articles(spark, data_dir, "label", TEXT), TEXT, ["label"])

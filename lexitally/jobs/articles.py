@@ -61,6 +61,8 @@ GROUP BY word
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles delivered more than once, with arrival range and whether copies
+    differ."""
     return quality.redelivery_audit(read_table(spark, data_dir, ARTICLES))
 
 
@@ -74,6 +76,8 @@ FROM news_articles GROUP BY article_id HAVING count(*) >= 2
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC publication day: rows arriving a day or more late, before
+    publication, and the longest delay."""
     return quality.late_arrival_report(read_table(spark, data_dir, ARTICLES))
 
 

@@ -146,6 +146,7 @@ SELECT t.word, coalesce(c.n, 0)::BIGINT AS word_count FROM t LEFT JOIN c ON c.wo
 
 
 def word_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word per split value."""
     return counts.word_counts(articles(spark, data_dir, "split", TEXT), TEXT, ["split"])
 
 
@@ -157,6 +158,8 @@ GROUP BY split, word
 
 
 def word_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word per label (null and out-of-range labels are
+    groups too)."""
     return counts.word_counts(articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
 
 
@@ -180,6 +183,7 @@ GROUP BY source, word
 
 
 def top_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent words of each label, ranked, ties by word."""
     by_label = counts.word_counts(articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
     return counts.top_words_by(by_label, ["label"], 20)
 
@@ -264,6 +268,8 @@ FROM days CROSS JOIN t LEFT JOIN c ON c.day = days.day AND c.word = t.word
 
 
 def token_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: rows, token total, shortest, longest and mean description
+    length in tokens."""
     return counts.token_count_summary(articles(spark, data_dir, "label", TEXT), TEXT, ["label"])
 
 
@@ -290,6 +296,7 @@ HAVING count(*) FILTER (WHERE split = 'train') = 0 AND count(*) FILTER (WHERE sp
 
 
 def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct articles and share of the split per (split, label)."""
     return quality.label_class_balance(read_table(spark, data_dir, ARTICLES))
 
 

@@ -49,6 +49,8 @@ SELECT * FROM typed
 
 
 def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: parsed, quarantined and description-less records,
+    and receipt times."""
     return quality.feed_batch_quality(read_table(spark, data_dir, FEED))
 
 

@@ -158,6 +158,8 @@ GROUP BY word
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC ingest day: tokens, distinct words, first-seen words and
+    vocabulary size so far."""
     return vocabulary.vocabulary_growth(articles(spark, data_dir, "ingested_at", TEXT), TEXT)
 
 
@@ -184,6 +186,8 @@ DIFF_CUTOFFS = (
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose counts changed between the two ingest cutoffs in
+    :data:`DIFF_CUTOFFS`."""
     c1, c2 = DIFF_CUTOFFS
     return vocabulary.snapshot_diff(articles(spark, data_dir, "ingested_at", TEXT), c1, c2, TEXT)
 

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Routed:
+    """Where routed rows went and how many went each way."""
+
     clean_path: str
     quarantine_path: str
     n_clean: int

@@ -50,6 +50,7 @@ def write_snapshot(
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read one snapshot folder back."""
     return spark.read.parquet(path)
 
 

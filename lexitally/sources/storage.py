@@ -59,6 +59,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -36,6 +36,8 @@ def _run(query) -> None:
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the articles through running word counts; return the stored
+    counts."""
     work = new_work_dir(spark, "stream-word-counts")
     _run(queries.start_word_counts(_stream(spark, data_dir, ARTICLES), f"{work}/store", f"{work}/checkpoint", TEXT))
     return queries.read_word_counts(spark, f"{work}/store")
@@ -45,6 +47,8 @@ STREAMING_WORD_COUNTS_SQL = WORD_COUNTS_SQL
 
 
 def streaming_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the articles through running test-split counts of the ``news``
+    targets."""
     work = new_work_dir(spark, "stream-target-counts")
     targets = read_target_list(spark, data_dir, "news")
     stream = _stream(spark, data_dir, ARTICLES)
@@ -56,6 +60,8 @@ STREAMING_TARGET_COUNTS_SQL = TARGET_REPORT_SQL
 
 
 def streaming_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the articles, keeping the 20 most frequent words current; return
+    them ranked."""
     work = new_work_dir(spark, "stream-top-words")
     _run(queries.start_top_words(_stream(spark, data_dir, ARTICLES), f"{work}/store", f"{work}/checkpoint", 20, TEXT))
     return queries.read_top_words(spark, f"{work}/store")
@@ -72,6 +78,8 @@ LIMIT 20
 
 
 def streaming_records_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the JSON feed into parsed and quarantine tables; return the
+    parsed rows."""
     work = new_work_dir(spark, "stream-records")
     stream = _stream(spark, data_dir, FEED)
     _run(queries.start_records_ingest(stream, f"{work}/parsed", f"{work}/quarantine", f"{work}/checkpoint"))
@@ -82,6 +90,8 @@ STREAMING_RECORDS_INGEST_SQL = RECORDS_SCAN_SQL
 
 
 def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the corrections into a stored current-articles table; return the
+    table."""
     work = new_work_dir(spark, "stream-corrections")
     store = CurrentArticleStore(spark, f"{work}/store", keep=queries.RETAINED_VERSIONS)
     store.initialize(read_table(spark, data_dir, ARTICLES))
@@ -93,6 +103,8 @@ STREAMING_CORRECTIONS_UPSERT_SQL = CORRECTED_ARTICLES_SQL
 
 
 def streaming_latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the article deliveries into one current row per article; return
+    the table."""
     work = new_work_dir(spark, "stream-latest")
     _run(queries.start_latest_articles(_stream(spark, data_dir, ARTICLES), f"{work}/store", f"{work}/checkpoint"))
     return queries.read_latest_articles(spark, f"{work}/store")

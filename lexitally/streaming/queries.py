@@ -71,6 +71,7 @@ def start_word_counts(
 
 
 def read_word_counts(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored running word counts (empty before the first batch)."""
     df = StoredTable(spark, store_root).read()
     return df if df is not None else spark.createDataFrame([], "word string, word_count bigint")
 
@@ -229,4 +230,6 @@ def start_latest_articles(
 
 
 def read_latest_articles(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """The stored latest delivery per article, or ``None`` before the first
+    batch."""
     return StoredTable(spark, store_root).read()
