@@ -1,6 +1,7 @@
 """Command line: run the daily reports with spark-submit or ``python -m``.
 
     python -m lexitally process_data     --source-dir D --out O [--dataset news] [--targets a b c]
+                                         [--measure documents|occurrences]
     python -m lexitally process_data_all --source-dir D --out O [--dataset news]
     python -m lexitally both             --source-dir D --out O [--targets a b c]
 
@@ -32,6 +33,10 @@ def _arguments(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--text-column", default=None)
     parser.add_argument("--targets", nargs="*", default=None, help="target words (default: the dataset's list)")
     parser.add_argument("--run-date", default=None, type=dt.date.fromisoformat, help="YYYY-MM-DD (default today)")
+    parser.add_argument(
+        "--measure", default="documents", choices=["documents", "occurrences"],
+        help="process_data: count rows containing each word (default) or its occurrences",
+    )
     return parser.parse_args(argv)
 
 
@@ -42,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"lexitally-{args.command}").getOrCreate()
     common = dict(dataset=args.dataset, split=args.split, text_col=args.text_column, run_date=args.run_date)
     if args.command == "process_data":
-        print(run_target_report(spark, args.source_dir, args.out, targets=args.targets, **common))
+        print(run_target_report(spark, args.source_dir, args.out, targets=args.targets, measure=args.measure, **common))
     elif args.command == "process_data_all":
         print(run_vocabulary_report(spark, args.source_dir, args.out, **common).path)
     else:

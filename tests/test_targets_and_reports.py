@@ -162,5 +162,10 @@ def test_command_line_writes_snapshots(spark, sf0001, scratch):
     got = {r["word"]: r["word_count"] for r in spark.read.parquet(f"{out}/word_count_20250203.parquet").collect()}
     assert set(got) == {"president", "the", "Asia"}
     assert spark.read.parquet(f"{out}/word_count_all_20250203.parquet").count() > 0
+    occ_out = os.path.join(scratch, "cli-occ")
+    assert main(["process_data", "--source-dir", sf0001, "--out", occ_out, "--run-date", "2025-02-03",
+                 "--measure", "occurrences", "--targets", "the", "the"]) == 0
+    occ = [r["word_count"] for r in spark.read.parquet(f"{occ_out}/word_count_20250203.parquet").collect()]
+    assert occ[0] == occ[1] >= got["the"]
     with pytest.raises(ValueError):
         main(["process_data", "--source-dir", sf0001, "--out", out, "--dataset", "nope"])
