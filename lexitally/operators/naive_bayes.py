@@ -43,7 +43,10 @@ def train_weights(train: DataFrame, text_col: str = "description") -> DataFrame:
     """Per label and training word: ``(label, word, word_count, log_prob,
     log_prior)`` with Laplace smoothing,
     ``log_prob = ln((n(l, w) + 1) / (T(l) + V))`` and
-    ``log_prior = ln(rows(l) / rows)``."""
+    ``log_prior = ln(rows(l) / rows)``. Rows whose label is not one of
+    :data:`LABELS` are ignored, which also bounds the broadcast table of
+    priors to four rows."""
+    train = train.where(F.col("label").isin(*LABELS))
     tokens = train.select("label", F.explode(tokenize(text_col)).alias(WORD))
     # One aggregation with a conditional count per label (a pivot would add
     # a second aggregation and shuffle).
