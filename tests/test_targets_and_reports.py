@@ -169,3 +169,20 @@ def test_command_line_writes_snapshots(spark, sf0001, scratch):
     assert occ[0] == occ[1] >= got["the"]
     with pytest.raises(ValueError):
         main(["process_data", "--source-dir", sf0001, "--out", out, "--dataset", "nope"])
+
+
+def test_both_reports_fail_as_a_whole(spark, scratch, monkeypatch):
+    spec = _fixture_spec(spark, scratch)
+    out = os.path.join(scratch, "out")
+    day = dt.date(2025, 1, 3)
+    before = write_snapshot(spark.createDataFrame([("old", 7)], "word string, word_count long"), out, "word_count", day)
+
+    def failing_counts(df, text_col="description", by=()):
+        return df.select(F.raise_error(F.lit("counting failed")).cast("string").alias("word"),
+                         F.lit(1).cast("long").alias("word_count"))
+
+    monkeypatch.setattr(reports, "word_counts", failing_counts)
+    with pytest.raises(Exception, match="counting failed"):
+        reports.run_reports(spark, None, out, spec, ["the"], run_date=day)
+    assert [tuple(r) for r in spark.read.parquet(before).collect()] == [("old", 7)]
+    assert not os.path.exists(os.path.join(out, "word_count_all_20250103.parquet"))
