@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def bounded_count(df: DataFrame, cap: int) -> int:
+    """The row count of ``df`` if it is at most ``cap``, else ``cap + 1``;
+    reads no more than ``cap + 1`` rows."""
+    return df.limit(cap + 1).count()
+
+
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return bounded_count(df, max_rows) <= max_rows
 
 
 def broadcast_if_fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens_of
-from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
+from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded_count, fits
 from lexitally.operators.tokens import WORD
 from lexitally.sources.targets import targets_from_words
 
@@ -105,10 +105,10 @@ def target_counts_by(
     each entry is given one bucket, and an equi-join on the bucket yields
     every (group, entry) pair exactly once, spread over the buckets.
     """
-    small = fits(targets, broadcast_rows)
-    matched = _matched_counts(df, targets, text_col, measure, by, small)
+    n = bounded_count(targets, max(broadcast_rows, MAX_GRID_TARGETS))
+    matched = _matched_counts(df, targets, text_col, measure, by, n <= broadcast_rows)
     groups = df.select(*by).distinct()
-    if fits(targets, MAX_GRID_TARGETS):
+    if n <= MAX_GRID_TARGETS:
         grid = _literal_grid(groups, targets, by)
     else:
         grid = _bucketed_grid(groups, targets, by)
