@@ -11,6 +11,8 @@ whole-stage code generation on the executors and never call Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -69,15 +71,23 @@ def has_tokens(text: ColumnOrName) -> Column:
     return F.coalesce(to_col(text).rlike("[A-Za-z0-9]"), F.lit(False))
 
 
-def contains_word(text: ColumnOrName, word: str | Column) -> Column:
+def contains_word(text: ColumnOrName, word: str | Column | None) -> Column:
     """True when ``word`` equals one of the tokens of ``text`` exactly.
 
     Never NULL: NULL text or a NULL word gives false. A word that is not a
     single token (empty, or holding any other character) can never match.
+    A literal word is found with one regular-expression scan, bounded on
+    both sides by a non-alphanumeric character or the end of the text, which
+    is exactly "equals a maximal run of letters and digits" and avoids
+    building the token list; a word given as a column is looked up in it.
     """
-    tokens = tokenize(text)
-    w = word if isinstance(word, Column) else F.lit(word)
-    return F.coalesce(F.array_contains(tokens, w), F.lit(False))
+    if isinstance(word, Column):
+        return F.coalesce(F.array_contains(tokenize(text), word), F.lit(False))
+    if word is None or not re.fullmatch(WORD_PATTERN, word):
+        return F.lit(False)
+    # The word holds only ASCII letters and digits, so it needs no escaping.
+    pattern = f"(?<![A-Za-z0-9]){word}(?![A-Za-z0-9])"
+    return F.coalesce(to_col(text).rlike(pattern), F.lit(False))
 
 
 def is_single_token(word: ColumnOrName) -> Column:
