@@ -99,20 +99,19 @@ SPREAD_MIN_BYTES = 1 << 20
 def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread a scan that would arrive in too few partitions.
 
-    Call it on a scan (after column pruning and filters), before the
-    tokenizing. A scan over at least ``min_partitions`` files (default: the
-    cluster's parallelism) already has that many partitions and is returned
-    unchanged, with no shuffle; this is the case for any large corpus, and
-    it is decided from the file listing alone. A scan over fewer files may
-    sit in a few big row groups that Spark cannot split: if those files
-    hold at least ``min_bytes``, it gets one round-robin repartition so
-    tokenizing runs on every core; a tiny one is left alone. Nothing is
-    executed to decide.
+    Call it on a scan (after column pruning and filters, before any
+    aggregation or join), ahead of the tokenizing. A scan with at least
+    ``min_partitions`` partitions (default: the cluster's parallelism) is
+    returned unchanged, with no shuffle; that is every large corpus, and
+    asking a plain scan for its partition count only plans it. A scan with
+    fewer partitions may sit in a few big row groups that Spark cannot
+    split: if its files hold at least ``min_bytes`` it gets one round-robin
+    repartition so tokenizing runs on every core; a tiny one is left alone.
+    Only such a small scan has its files listed and sized.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
-    if sum(file_size(df.sparkSession, f) for f in files) < min_bytes:
+    if sum(file_size(df.sparkSession, f) for f in df.inputFiles()) < min_bytes:
         return df
     return df.repartition(target)
