@@ -49,19 +49,20 @@ def word_doc_counts(df: DataFrame, text_col: str = "description", by: Sequence[s
 
 
 def word_and_doc_counts(df: DataFrame, text_col: str = "description", by: Sequence[str] = ()) -> DataFrame:
-    """Occurrences and containing rows of each token in one pass:
+    """Occurrences and containing rows of each token:
     ``(*by, word, word_count, doc_count)``.
 
-    Each row emits its tokens tagged as occurrences and its distinct tokens
-    tagged as documents in a single generator, so the corpus is scanned and
-    tokenized once and shuffled once.
+    Two generators, one over every token (tagged as an occurrence) and one
+    over each row's distinct tokens (tagged as a document), are unioned into
+    a single aggregation by word. Both stay inside whole-stage code
+    generation and reduce map-side, so this is one shuffle of partial counts;
+    the input's own exchange, if it has one, is shared by both branches.
     """
     tokens = tokens_of(df, text_col)
-    occurrences = F.transform(tokens, lambda t: F.struct(t.alias("w"), F.lit(1).alias("o"), F.lit(0).alias("d")))
-    documents = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("w"), F.lit(0).alias("o"), F.lit(1).alias("d")))
-    tagged = df.select(*by, F.inline(F.concat(occurrences, documents)))
-    return tagged.groupBy(*by, F.col("w").alias(WORD)).agg(
-        F.sum("o").cast("long").alias("word_count"), F.sum("d").cast("long").alias("doc_count")
+    occurrences = df.select(*by, F.explode(tokens).alias(WORD), F.lit(1).alias("_o"), F.lit(0).alias("_d"))
+    documents = df.select(*by, F.explode(F.array_distinct(tokens)).alias(WORD), F.lit(0).alias("_o"), F.lit(1).alias("_d"))
+    return occurrences.unionByName(documents).groupBy(*by, WORD).agg(
+        F.sum("_o").cast("long").alias("word_count"), F.sum("_d").cast("long").alias("doc_count")
     )
 
 
