@@ -33,22 +33,17 @@ def multi_column_word_counts(df: DataFrame, text_cols: Sequence[str], names: Seq
     """Per word, its occurrences in each of several text columns and in all
     of them: ``(word, <name>..., word_count)``.
 
-    Columns are tokenized separately, so words never join across them. All
-    columns go through one generator and one aggregation, tagging each token
-    with the column it came from.
+    Columns are tokenized separately, so words never join across them. One
+    generator per column tags each token with the column it came from; the
+    generators are unioned into a single aggregation by word, all inside
+    whole-stage code generation, with one shuffle of partial counts.
     """
-    # concat is NULL if any input is, so a NULL text contributes an empty list.
-    empty = F.array().cast("array<string>")
-    tagged_arrays = [F.transform(F.coalesce(tokenize(c), empty), _tagger(i)) for i, c in enumerate(text_cols)]
-    tagged = df.select(F.inline(F.concat(*tagged_arrays)))
-    per_col = [F.count(F.when(F.col("src") == i, 1)).alias(n) for i, n in enumerate(names)]
-    return tagged.groupBy(F.col("w").alias(WORD)).agg(*per_col, F.count(F.lit(1)).alias("word_count"))
-
-
-def _tagger(source: int):
-    """A one-argument lambda for ``transform`` tagging a token with its
-    source column (a two-argument lambda would receive the array index)."""
-    return lambda t: F.struct(t.alias("w"), F.lit(source).alias("src"))
+    tagged = None
+    for i, c in enumerate(text_cols):
+        part = df.select(F.explode(tokenize(c)).alias(WORD), F.lit(i).alias("_src"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_col = [F.count(F.when(F.col("_src") == i, 1)).alias(n) for i, n in enumerate(names)]
+    return tagged.groupBy(WORD).agg(*per_col, F.count(F.lit(1)).alias("word_count"))
 
 
 def vocabulary_growth(articles: DataFrame, text_col: str = "description", day_of: str = "ingested_at") -> DataFrame:
