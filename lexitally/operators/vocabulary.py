@@ -50,25 +50,25 @@ def vocabulary_growth(articles: DataFrame, text_col: str = "description", day_of
     """Per UTC day of ``day_of``: tokens, distinct words, words seen for the
     first time, and the vocabulary size so far.
 
-    Every day with a row is reported, even if its rows hold no tokens
-    (``explode_outer`` keeps such rows as a NULL word). The running total is
-    a window over the per-day rows only, one row per calendar day.
+    The corpus is tokenized once into per-(day, word) counts. A window over
+    each word's rows (one per day it occurs on, so bounded by the calendar)
+    marks its first day; one aggregation by day then gives all four
+    figures. Every day with a row is reported, even if its rows hold no
+    tokens (``explode_outer`` keeps such rows as a NULL word). The running
+    total is a window over the per-day rows only, one row per calendar day.
     """
     rows = articles.select(utc_date(day_of).alias("day"), F.explode_outer(tokenize(text_col)).alias(WORD))
     per_day_word = rows.groupBy("day", WORD).agg(F.count(F.lit(1)).alias("n"))
-    first_seen = (
-        per_day_word.where(F.col(WORD).isNotNull()).groupBy(WORD).agg(F.min("day").alias("day"))
-        .groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
-    )
-    per_day = per_day_word.groupBy("day").agg(
-        F.coalesce(F.sum(F.when(F.col(WORD).isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_tokens"),
+    first_day = F.min("day").over(Window.partitionBy(WORD))
+    tagged = per_day_word.select("day", WORD, "n", (F.col("day") == first_day).alias("_first"))
+    has_word = F.col(WORD).isNotNull()
+    per_day = tagged.groupBy("day").agg(
+        F.coalesce(F.sum(F.when(has_word, F.col("n"))), F.lit(0)).cast("long").alias("n_tokens"),
         F.count(WORD).alias("n_words"),
-    )
-    joined = per_day.join(first_seen, "day", "left").select(
-        "day", "n_tokens", "n_words", F.coalesce(F.col("new_words"), F.lit(0)).cast("long").alias("new_words")
+        F.count(F.when(has_word & F.col("_first"), 1)).alias("new_words"),
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select("*", F.sum("new_words").over(running).cast("long").alias("vocabulary_size"))
+    return per_day.select("*", F.sum("new_words").over(running).cast("long").alias("vocabulary_size"))
 
 
 def snapshot_diff(articles: DataFrame, c1, c2, text_col: str = "description", at: str = "ingested_at") -> DataFrame:
