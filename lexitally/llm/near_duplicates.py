@@ -155,6 +155,14 @@ def _full_sets(size: int):
     return full_sets
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups (id, component)`` after joining those that ``links`` connect."""
+    of = lambda side: small(groups).select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
+    between = links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+    into = connected_components(stored(between, "links")).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return groups.join(into, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -179,43 +187,36 @@ def near_duplicate_groups(
     )
     nodes, alike = _nodes(sets)
     nodes = stored(nodes.join(sets, "id").select("node", "id", "n_shingles", "sketch"), "tree-nodes")
-    links = groups = None
-    tested = alike
+    met = nodes.select("id") if alike is None else nodes.select("id").union(alike.select(F.explode(F.array("a", "b"))))
+    groups = stored(met.select("id", F.col("id").alias("component")).distinct(), "components")
     for count in PARTNERS:
-        if groups is None:
-            members = nodes.withColumn("component", F.col("id"))
-        else:
-            members = nodes.join(small(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        members = members.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "component", "sketch")).alias("m"))
+        members = (
+            nodes.join(small(groups), "id").groupBy("node")
+            .agg(F.collect_list(F.struct("id", "n_shingles", "component", "sketch")).alias("m"))
+        )
         found = stored(
             members.select("m.id", "m.n_shingles", "m.component", "m.sketch")
             .mapInPandas(_partners(count, 0.01 * percent), "id long, partner long, agreeing long, more long"),
             "partners",
         )
+        best = found
         if count == 1:
-            found = found.groupBy("id").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"), F.max("more").alias("more"))
-        pairs = found.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
-        pairs = stored((pairs if tested is None else pairs.unionByName(tested)).distinct(), "pairs")
-        tested = None
-        if pairs.isEmpty():
-            break
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+            best = found.groupBy("id").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"))
+        pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+        if count == 1 and alike is not None:
+            pairs = pairs.unionByName(alike)
+        pairs = stored(pairs.distinct(), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         full = stored(texts.join(small(wanted), "doc_id", "left_semi").mapInPandas(_full_sets(size), "id long, shingles binary"), "full-sets")
-        new = (
+        links = (
             pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .mapInPandas(_linked(percent), "a long, b long")
         )
-        links = stored(new if links is None else links.unionByName(new), "links")
-        groups = stored(connected_components(links), "components")
-        if not found.where("more > 0").limit(1).count():
+        groups = stored(_joined(groups, links), "components")
+        if found.where("more > 0").isEmpty():
             break
-    named = sets.select("key", F.col("id"))
-    if groups is not None:
-        named = named.join(groups, "id", "left")
-    else:
-        named = named.withColumn("component", F.col("id"))
-    named = named.select("key", F.coalesce("component", "id").alias("component"))
+    named = sets.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
         profiles.select("doc_id", "n_shingles", "key").join(named, "key", "left")
