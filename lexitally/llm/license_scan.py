@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import shingle_hashes, words
+from lexitally.llm.common import shingle_hashes, stored, words
 
 GRAM = 2
 
@@ -91,14 +91,16 @@ def license_spans(
         .select("doc_id", F.size("word_list").cast("long").alias("n_words"),
                 F.posexplode(F.concat(shingle_hashes("word_list", GRAM), F.array(F.lit(0).cast("long")))).alias("at", "gram"))
     )
-    diagonals = (
+    # Written out, as whole and merged occurrences both start from here.
+    diagonals = stored(
         grams.join(F.broadcast(index), "gram")
         .withColumn("diagonal", F.when(F.col("template") >= 0, F.col("at") - F.col("place")).otherwise(0))
         .groupBy("doc_id", "template", "diagonal")
         .agg(F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("exact").alias("exact"),
              F.first("pairs").alias("pairs"), F.collect_set("place").alias("places"),
              F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        .withColumn("whole", F.size("places") == F.col("pairs"))
+        .withColumn("whole", F.size("places") == F.col("pairs")),
+        "license-diagonals",
     )
     found = diagonals.where("whole").select(
         "doc_id", "n_words", "label", "exact", F.col("first_at").cast("long").alias("start"),
