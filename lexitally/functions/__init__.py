@@ -1,51 +1 @@
 """JVM-side column functions: tokens, text cleanup, time and JSON payloads."""
-
-from lexitally.functions.payload import (
-    integer_field,
-    is_json_object,
-    parse_payload,
-    payload_columns,
-    string_field,
-    timestamp_field,
-)
-from lexitally.functions.text import (
-    SCRUB_PATTERN,
-    TOKEN_PATTERN,
-    contains_word,
-    count_of,
-    has_tokens,
-    is_single_token,
-    scrub_text,
-    token_count,
-    tokenize,
-    tokens_of,
-)
-from lexitally.functions.timefns import (
-    micros_between,
-    parse_iso_timestamp,
-    utc_date,
-    utc_day_start,
-)
-
-__all__ = [
-    "SCRUB_PATTERN",
-    "TOKEN_PATTERN",
-    "contains_word",
-    "count_of",
-    "has_tokens",
-    "integer_field",
-    "is_json_object",
-    "is_single_token",
-    "micros_between",
-    "parse_iso_timestamp",
-    "parse_payload",
-    "payload_columns",
-    "scrub_text",
-    "string_field",
-    "timestamp_field",
-    "token_count",
-    "tokenize",
-    "tokens_of",
-    "utc_date",
-    "utc_day_start",
-]

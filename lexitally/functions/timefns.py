@@ -43,9 +43,11 @@ def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Parse ISO-8601 date-time text into a timestamp.
 
     Text with an offset (``Z``, ``+02:00``) is read at that offset. Text
-    without one is taken as UTC, whatever the session time zone. Anything
-    that does not parse gives NULL rather than an error.
+    without one is taken as UTC, whatever the session time zone. A date alone
+    is its midnight, and seconds may be left out. Anything that does not parse
+    gives NULL rather than an error.
     """
-    t = F.trim(to_col(text))
+    t = F.regexp_replace(F.trim(to_col(text)), r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00")
+    t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?![:\d])", "$1:00")
     with_zone = F.when(t.rlike(_HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
     return with_zone.try_cast("timestamp")

@@ -10,8 +10,9 @@ table, so the whole model is one lazy plan.
 Scoring joins each document's tokens with the per-word weights and sums per
 document. The weight table grows with the vocabulary, so it is broadcast
 only after a size check; otherwise tokens are first reduced to
-``(document, word, count)`` and the join shuffles, with adaptive execution
-splitting the partitions of very frequent words.
+``(document, word, count)`` and the join shuffles. The weights are then stored
+one row per word beforehand: with nothing but a scan on that side, adaptive
+execution can split the partitions of very frequent words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import tokenize
 from lexitally.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 from lexitally.operators.tokens import WORD
+from lexitally.sources.storage import new_work_dir
 
 LABELS = (1, 2, 3, 4)
 
@@ -109,7 +111,9 @@ def predict(
         lookup = F.broadcast(per_word)
     else:
         per_doc_word = tokens.groupBy("_doc", *keep, WORD).agg(F.count(F.lit(1)).alias("_c"))
-        lookup = per_word
+        path = new_work_dir(docs.sparkSession, "word-weights")
+        per_word.write.parquet(path)
+        lookup = docs.sparkSession.read.parquet(path)
     joined = per_doc_word.join(lookup, WORD, "left")
     sums = joined.groupBy("_doc", *keep).agg(
         *[F.sum(F.col("_c") * F.col(f"lp_{l}")).alias(f"_s{l}") for l in LABELS]

@@ -1,58 +1,2 @@
 """Scans, stores and sinks: corpora, target lists, the JSON feed, dated
 snapshots and versioned stored tables."""
-
-from lexitally.sources.corpus import (
-    DATASETS,
-    CorpusSpec,
-    read_corpus,
-    read_table,
-    resolve_dataset,
-    spread,
-    with_text_column,
-)
-from lexitally.sources.feed import (
-    classify_records,
-    parsed_records,
-    quarantined_records,
-    read_records,
-    split_feed,
-)
-from lexitally.sources.snapshots import (
-    read_dated_snapshots,
-    read_snapshot,
-    snapshot_path,
-    write_snapshot,
-)
-from lexitally.sources.storage import StoredTable, checkpoint_root, new_work_dir
-from lexitally.sources.targets import (
-    DEFAULT_TARGET_WORDS,
-    read_target_list,
-    read_target_lists,
-    targets_from_words,
-)
-
-__all__ = [
-    "DATASETS",
-    "DEFAULT_TARGET_WORDS",
-    "CorpusSpec",
-    "StoredTable",
-    "checkpoint_root",
-    "classify_records",
-    "new_work_dir",
-    "parsed_records",
-    "quarantined_records",
-    "read_corpus",
-    "read_dated_snapshots",
-    "read_records",
-    "read_snapshot",
-    "read_table",
-    "read_target_list",
-    "read_target_lists",
-    "resolve_dataset",
-    "snapshot_path",
-    "split_feed",
-    "spread",
-    "targets_from_words",
-    "with_text_column",
-    "write_snapshot",
-]

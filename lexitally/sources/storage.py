@@ -89,9 +89,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` (same file system); false if it did not move."""
+    """Move ``src`` to ``dst`` (same file system), whose parent folders are
+    made if missing; false if it did not move."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
 
 

@@ -126,21 +126,13 @@ def test_documents_versus_occurrences(spark, edge):
     assert occ == {"president": 2, "the": 5, "Asia": 2}
 
 
-def test_three_sentence_corpus(spark):
-    texts = [
-        "The president of the United States visited Asia today.",
-        "Asia is a large continent with many countries.",
-        "The economy is growing in Asian markets.",
-    ]
+def test_words_repeated_within_and_across_rows(spark):
+    texts = ["red fish, blue fish; RED fish", None, "one fish (blue)", "- - -"]
     df = spark.createDataFrame([(t,) for t in texts], "description string")
     vocab = {r["word"]: r["word_count"] for r in counts.word_counts(df).collect()}
-    assert len(vocab) == 21
-    assert vocab["Asia"] == 2 and vocab["The"] == 2 and vocab["is"] == 2
-    assert sum(vocab.values()) == 24
-    top = counts.top_words(counts.word_counts(df), 20).collect()
-    assert [r["word"] for r in top[:3]] == ["Asia", "The", "is"]
-    assert top[-1]["word"] == "visited"
-    assert "with" not in [r["word"] for r in top]
+    assert vocab == {"fish": 4, "blue": 2, "red": 1, "RED": 1, "one": 1}
+    top = counts.top_words(counts.word_counts(df), 3).collect()
+    assert [(r["word"], r["word_count"]) for r in top] == [("fish", 4), ("blue", 2), ("RED", 1)]
 
 
 def test_null_word_literal_never_matches(edge):
