@@ -3,7 +3,7 @@
     python -m lexitally process_data     --source-dir D --out O [--dataset news] [--targets a b c]
                                          [--measure documents|occurrences]
     python -m lexitally process_data_all --source-dir D --out O [--dataset news]
-    python -m lexitally both             --source-dir D --out O [--targets a b c]
+    python -m lexitally both             --source-dir D --out O [--targets a b c] [--measure ...]
 
 ``process_data`` writes the target snapshot, ``process_data_all`` the
 vocabulary snapshot (and logs its top words), ``both`` writes both with one
@@ -35,7 +35,7 @@ def _arguments(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--run-date", default=None, type=dt.date.fromisoformat, help="YYYY-MM-DD (default today)")
     parser.add_argument(
         "--measure", default="documents", choices=["documents", "occurrences"],
-        help="process_data: count rows containing each word (default) or its occurrences",
+        help="targets: count rows containing each word (default) or its occurrences",
     )
     return parser.parse_args(argv)
 
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "process_data_all":
         print(run_vocabulary_report(spark, args.source_dir, args.out, **common).path)
     else:
-        for path in run_reports(spark, args.source_dir, args.out, targets=args.targets, **common).values():
+        for path in run_reports(spark, args.source_dir, args.out, targets=args.targets, measure=args.measure, **common).values():
             print(path)
     return 0
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.jobs.common import ARTICLES, CORRECTIONS, TEXT, latest_articles
 from lexitally.operators import counts, quality, vocabulary
-from lexitally.plans.current_articles import CurrentArticleStore, count_unknown, current_articles
+from lexitally.plans.current_articles import CurrentArticleStore, report_unknown, current_articles
 from lexitally.plans.routing import route_articles
 from lexitally.sources.corpus import read_table
 from lexitally.sources.storage import new_work_dir
@@ -115,15 +115,15 @@ SELECT article_id, ingested_at, reason IS NULL AS valid, reason FROM r
 
 
 def corrected_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the corrections into a stored current-articles table, twice
-    (the second merge must change nothing), and return the table."""
+    """Merge the corrections into a stored current-articles table and return
+    it. Corrections of unknown articles are written to a table beside it."""
     rows = read_table(spark, data_dir, ARTICLES)
     feed = read_table(spark, data_dir, CORRECTIONS)
-    store = CurrentArticleStore(spark, new_work_dir(spark, "current-articles"))
+    work = new_work_dir(spark, "current-articles")
+    store = CurrentArticleStore(spark, f"{work}/articles")
     store.initialize(rows)
     store.apply(feed)
-    store.apply(feed)
-    count_unknown(feed, rows)
+    report_unknown(feed, rows, f"{work}/unknown-corrections")
     return store.read()
 
 

@@ -12,11 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.timefns import utc_date
 from lexitally.jobs.common import ARTICLES, TEXT, articles
 from lexitally.operators import vocabulary
 from lexitally.plans import reports
 from lexitally.plans.backfill import backfill_daily_snapshots
 from lexitally.plans.incremental import VocabularyStore
+from lexitally.plans.outlets import read_outlet_snapshots, run_outlet_reports
 from lexitally.sources.corpus import read_corpus, read_table
 from lexitally.sources.snapshots import read_dated_snapshots, read_snapshot, write_snapshot
 from lexitally.sources.storage import new_work_dir
@@ -74,10 +76,10 @@ LIMIT 20
 """
 
 
-def both_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_reports(spark: SparkSession, data_dir: str, measure: str = "documents") -> DataFrame:
     """Both of today's snapshots, labelled and read back."""
     out = new_work_dir(spark, "reports")
-    paths = reports.run_reports(spark, data_dir, out, "news")
+    paths = reports.run_reports(spark, data_dir, out, "news", measure=measure)
     labelled = [
         read_snapshot(spark, paths[name]).select(F.lit(name).alias("report"), "word", "word_count")
         for name in ("targets", "all")
@@ -94,6 +96,35 @@ SELECT 'all' AS report, * FROM ({_TEST_WORD_COUNTS_SQL})
 """
 
 
+def both_reports_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both of today's snapshots with targets counted by occurrences, so that
+    a word has the same count in either."""
+    return both_reports(spark, data_dir, "occurrences")
+
+
+BOTH_REPORTS_OCCURRENCES_SQL = f"""
+WITH c AS ({_TEST_WORD_COUNTS_SQL})
+SELECT 'targets' AS report, t.word, coalesce(c.word_count, 0)::BIGINT AS word_count
+FROM word_targets t LEFT JOIN c ON c.word = t.word WHERE t.list_name = 'news'
+UNION ALL
+SELECT 'all' AS report, * FROM c
+"""
+
+
+def vocabulary_report_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's vocabulary snapshot of every outlet, read back."""
+    out = new_work_dir(spark, "outlet-reports")
+    corpus = read_corpus(spark, data_dir, "news", "test").select("source", TEXT)
+    return read_outlet_snapshots(spark, list(run_outlet_reports(spark, corpus, out).values()))
+
+
+VOCABULARY_REPORT_BY_SOURCE_SQL = """
+SELECT source, word, count(*)::BIGINT AS word_count
+FROM (SELECT source, unnest(regexp_extract_all(description, '[A-Za-z0-9]+')) AS word FROM news_articles WHERE split = 'test')
+GROUP BY source, word
+"""
+
+
 def list_target_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every target list, counted over the test split."""
     corpus = read_corpus(spark, data_dir, "news", "test")
@@ -108,10 +139,9 @@ FROM word_targets t LEFT JOIN c ON c.word = t.word
 
 
 def dated_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the same snapshot twice for one date; the second replaces the first."""
+    """Write today's snapshot of the article texts and read it back."""
     rows = read_table(spark, data_dir, ARTICLES).select("article_id", TEXT)
     out = new_work_dir(spark, "snapshots")
-    write_snapshot(rows, out, "word_count")
     path = write_snapshot(rows, out, "word_count")
     return read_snapshot(spark, path)
 
@@ -139,12 +169,14 @@ GROUP BY snapshot_date, word
 
 
 def incremental_vocabulary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a new cumulative store up through the latest ingest day, run
-    again (which must find nothing pending) and return the store."""
+    """Fill a new cumulative store with all ingest days but the latest, merge
+    that one as the daily run does, and return the store's counts."""
     store = VocabularyStore(spark, new_work_dir(spark, "vocabulary-store"))
     corpus = read_table(spark, data_dir, ARTICLES).select("ingested_at", TEXT)
-    store.catch_up(corpus)
-    store.catch_up(corpus)
+    latest = corpus.agg(F.max(utc_date("ingested_at"))).first()[0]
+    if latest is not None:
+        store.catch_up(corpus, latest - dt.timedelta(days=1))
+        store.merge_next_day(corpus)
     return store.counts()
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.operators.corrections import (
     apply_state,
@@ -69,8 +68,10 @@ class CurrentArticleStore:
         return unknown_corrections(corrections, articles)
 
 
-def count_unknown(corrections: DataFrame, articles: DataFrame) -> int:
-    """Number of corrections naming an article never delivered; logged."""
-    n = unknown_corrections(corrections, articles).agg(F.count(F.lit(1))).first()[0]
-    log.info("%d corrections name an unknown article and were ignored", n)
+def report_unknown(corrections: DataFrame, articles: DataFrame, path: str) -> int:
+    """Write the distinct corrections that name an article never delivered to
+    ``path``; log and return their number."""
+    unknown_corrections(corrections.distinct(), articles).write.parquet(path)
+    n = corrections.sparkSession.read.parquet(path).count()
+    log.info("%d corrections name an unknown article and were ignored; see %s", n, path)
     return n

@@ -6,10 +6,9 @@
   every distinct word in one split.
 
 Each report is one lazy plan with a single scan of the corpus (text and
-split columns only) and a single write. The row count of the split is
-observed during that write instead of costing a separate pass, and the top
-words preview is read back from the written snapshot rather than
-recomputed.
+split columns only) and a single write. The rows of the split are
+counted from the split column alone, and the top words preview is read back
+from the written snapshot rather than recomputed.
 """
 
 from __future__ import annotations
@@ -20,15 +19,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StringType
 
 from lexitally.functions.text import tokenize
 from lexitally.operators.counts import top_words, word_counts
 from lexitally.operators.targets import target_counts
 from lexitally.sources.corpus import CorpusSpec, read_corpus, resolve_dataset, spread
-from lexitally.sources.snapshots import read_snapshot, write_snapshot
-from lexitally.sources.storage import checkpoint_root
+from lexitally.sources.snapshots import publish_snapshot, read_snapshot, snapshot_path, stage_snapshot, write_snapshot
 from lexitally.sources.targets import DEFAULT_TARGET_WORDS, read_target_list, targets_from_words
 
 log = logging.getLogger(__name__)
@@ -62,6 +61,8 @@ def resolve_targets(
             return targets_from_words(spark, DEFAULT_TARGET_WORDS)
         return read_target_list(spark, source_dir, spec.target_list)
     if isinstance(targets, DataFrame):
+        if not isinstance(targets.schema["word"].dataType, StringType | NullType):
+            raise TypeError(f"target words must be strings, not {targets.schema['word'].dataType.simpleString()}")
         return targets.select("position", "word")
     return targets_from_words(spark, targets)
 
@@ -69,7 +70,7 @@ def resolve_targets(
 def target_report(
     corpus: DataFrame, targets: DataFrame, text_col: str = "description", measure: str = "documents"
 ) -> DataFrame:
-    """The target report's rows: ``(word, word_count)`` in list order."""
+    """The target report's rows: ``(word, word_count)`` per list entry."""
     return target_counts(spread(corpus.select(text_col)), targets, text_col, measure).select("word", "word_count")
 
 
@@ -112,16 +113,14 @@ def run_vocabulary_report(
     """Count every word of one split and save it as
     ``<out_dir>/word_count_all_<YYYYMMDD>.parquet``.
 
-    Returns the path, the split's row count (observed during the write) and
+    Returns the path, the split's row count and
     the ``preview`` most frequent words read back from the snapshot.
     """
     spec = _spec(dataset)
     text = text_col or spec.text_column
-    corpus = read_corpus(spark, source_dir, spec, split).select(text)
-    seen = Observation("split_rows")
-    counted = spread(corpus).observe(seen, F.count(F.lit(1)).alias("rows"))
-    path = write_snapshot(word_counts(counted, text), out_dir, VOCABULARY_PREFIX, run_date)
-    rows = int(seen.get.get("rows", 0))
+    corpus = read_corpus(spark, source_dir, spec, split)
+    path = write_snapshot(word_counts(spread(corpus.select(text)), text), out_dir, VOCABULARY_PREFIX, run_date)
+    rows = corpus.count()
     top = top_words(read_snapshot(spark, path), preview).collect() if preview else []
     log.info("saved %d-row split's word counts to %s; top words: %s", rows, path,
              [(r["word"], r["word_count"]) for r in top])
@@ -149,31 +148,32 @@ def run_reports(
     split: str | None = "test",
     text_col: str | None = None,
     run_date: dt.date | str | None = None,
+    measure: str = "documents",
 ) -> dict[str, str]:
     """Both reports for one dataset and run date, as one job.
 
     The split is scanned and tokenized once; its token lists are kept
-    (memory and disk) for both reports. Both results are computed and
-    checkpointed before either snapshot is written, so a failure while
-    counting leaves both snapshots of that date as they were; any failure
-    raises, and success is only returned once both snapshots are written.
+    (memory and disk) for both reports. Both results are staged before either
+    snapshot is replaced, so a failure while counting leaves both snapshots of
+    that date as they were; any failure raises, and success is only returned
+    once both snapshots are written. With ``measure="occurrences"`` a target
+    has the same count in both.
     """
     spec = _spec(dataset)
     text = text_col or spec.text_column
     wanted = resolve_targets(spark, source_dir, spec, targets)
     run_date = run_date or dt.datetime.now().date()
-    checkpoint_root(spark)  # the results are checkpointed before any write
     corpus = spread(read_corpus(spark, source_dir, spec, split).select(text))
     tokens = corpus.select(tokenize(text).alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target_rows = target_counts(tokens, wanted, "tokens").select("word", "word_count").checkpoint(eager=True)
-        vocab_rows = word_counts(tokens, "tokens").checkpoint(eager=True)
+        staged = {
+            TARGET_PREFIX: stage_snapshot(target_counts(tokens, wanted, "tokens", measure).select("word", "word_count"), out_dir),
+            VOCABULARY_PREFIX: stage_snapshot(word_counts(tokens, "tokens"), out_dir),
+        }
     finally:
         tokens.unpersist()
-    paths = {
-        "targets": write_snapshot(target_rows, out_dir, TARGET_PREFIX, run_date),
-        "all": write_snapshot(vocab_rows, out_dir, VOCABULARY_PREFIX, run_date),
-    }
+    done = {prefix: publish_snapshot(spark, folder, snapshot_path(out_dir, prefix, run_date)) for prefix, folder in staged.items()}
+    paths = {"targets": done[TARGET_PREFIX], "all": done[VOCABULARY_PREFIX]}
     log.info("saved both reports: %s", paths)
     return paths
 

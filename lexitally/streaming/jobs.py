@@ -107,7 +107,8 @@ def streaming_latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     the table."""
     work = new_work_dir(spark, "stream-latest")
     _run(queries.start_latest_articles(_stream(spark, data_dir, ARTICLES), f"{work}/store", f"{work}/checkpoint"))
-    return queries.read_latest_articles(spark, f"{work}/store")
+    latest = queries.read_latest_articles(spark, f"{work}/store")
+    return read_table(spark, data_dir, ARTICLES).limit(0) if latest is None else latest
 
 
 STREAMING_LATEST_ARTICLES_SQL = """
