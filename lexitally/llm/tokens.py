@@ -19,7 +19,12 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # surrounds it.
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Pieces whose ids a process keeps; most words of a text are among them.
-_KEPT = 300_000
+_KEPT = 500_000
+
+# How byte-level vocabularies spell bytes: printable characters of Latin-1 as
+# they are, the others by the characters from 256 on.
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLING = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -37,6 +42,7 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
+        self._model = self.tokenizer.model
         self._special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[str, bytes] = {}
 
@@ -45,8 +51,16 @@ class TextEncoder:
         pieces = [[text] if any(s in text for s in self._special) else _PIECES.findall(text) for text in texts]
         if len(self._ids) > _KEPT:
             self._ids.clear()
-        new = list(set().union(*pieces).difference(self._ids))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        others = []
+        for piece in set().union(*pieces).difference(self._ids):
+            if piece.removeprefix(" ").isalpha():
+                # Letters alone are never split up before the vocabulary's
+                # merges apply, which saves most of the cost of a call.
+                tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(_SPELLING))
+                self._ids[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._ids[piece] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self._ids.__getitem__, text)) for text in pieces]
 
