@@ -99,7 +99,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 0.
     best = _softmax(model.scale * logits)
     right = best.argmax(axis=1) == target[held]
     if right.any():
-        model.least_score = float(np.quantile(best.max(axis=1)[right], rejected_share)) * 0.9
+        # Texts in two languages score low but are no noise: only scores near
+        # those of a blind guess count against a text.
+        model.least_score = min(float(np.quantile(best.max(axis=1)[right], rejected_share)), 1.5 / len(languages))
     return model
 
 
