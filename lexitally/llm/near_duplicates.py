@@ -9,8 +9,10 @@ three levels, the chance that two documents just at the threshold of 0.8 never
 meet is below one in a million.
 
 Only groups are wanted, not all pairs in them. Each document first tests its
-best partner; later passes test more partners, but only those that are not yet
-in the same group. Documents with equal sets are one document throughout.
+best partner, which joins most groups. Documents that still have similar ones
+outside their group are then compared exactly within their nodes, and each node
+reports no more links than it takes to connect its documents. Documents with
+equal sets are one document throughout.
 """
 
 from __future__ import annotations
@@ -37,8 +39,6 @@ TOKENS = 64
 FACTORS, OFFSETS = np.random.default_rng(5).integers(1, 2**32, (2, TOKENS, 1), dtype=np.uint32) | np.uint32(1)
 # Largest node whose documents are compared with each other.
 NODE_SIZE = 1500
-# Partners that each document tests in successive passes; the last tests all.
-PARTNERS = (1, 16, NODE_SIZE)
 
 
 def _least_agreeing(threshold: float) -> int:
@@ -109,29 +109,79 @@ def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         levels += MORE_LEVELS
 
 
-def _partners(count: int, threshold: float):
-    """Compare the sets of each node by sketch. Every set names the ``count``
-    most similar ones of other groups, and whether there were more."""
+def _similar(nodes: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray, int, np.ndarray, np.ndarray]]:
+    """For each set that has any: its node, the node's ids, its place among
+    them, and the places of sets with a similar sketch in other groups with
+    the number of agreeing tokens."""
     least = _least_agreeing(threshold)
+    for node, ids, sizes, groups, sketches in zip(*(nodes[c] for c in ("node", "id", "n_shingles", "component", "sketch"))):
+        ids, sizes, groups = (np.asarray(x, np.int64) for x in (ids, sizes, groups))
+        if (groups == groups[0]).all():
+            continue
+        tokens = np.frombuffer(b"".join(sketches), "<u2").reshape(-1, TOKENS)
+        for i in range(len(ids)):
+            agreeing = (tokens == tokens[i]).sum(axis=1)
+            fits = np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i]) - 1e-6
+            others = np.flatnonzero((agreeing >= least) & fits & (groups != groups[i]))
+            if len(others):
+                yield node, ids, i, others, agreeing[others]
+
+
+def _best_partners(threshold: float):
+    def best_partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for nodes in batches:
+            rows = [(ids[i], ids[others[agreeing.argmax()]], agreeing.max()) for _, ids, i, others, agreeing in _similar(nodes, threshold)]
+            yield pd.DataFrame(rows, columns=["id", "partner", "agreeing"], dtype="int64")
+
+    return best_partners
 
-    def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _unsettled(threshold: float):
+    def unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for nodes in batches:
+            yield pd.DataFrame([(node, ids[i]) for node, ids, i, _, _ in _similar(nodes, threshold)], columns=["node", "id"], dtype="int64")
+
+    return unsettled
+
+
+def node_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever sets of a node are similar, directly or
+    through others; at most one less than there are sets."""
+    sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Common shingles of all pairs at once: a product of the table that says
+    # which set holds which shingle, taken a block of shingles at a time.
+    common = np.flatnonzero(holders[shingle] > 1)
+    common = common[np.argsort(shingle[common], kind="stable")]
+    column = np.unique(shingle[common], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        block = slice(*np.searchsorted(column, [first, first + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[common[block]], column[block] - first] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared.astype(np.int64))
+    seen, links = np.zeros(len(sets), bool), []
+    for i in range(len(sets)):
+        reached = [] if seen[i] else [i]
+        seen[i] = True
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & ~seen)
+            seen[new] = True
+            links += [(at, int(k)) for k in new]
+            reached += new.tolist()
+    return links
+
+
+def _links_in_nodes(percent: int):
+    def links_in_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for nodes in batches:
-            out = [np.empty((0, 4), np.int64)]
-            for ids, sizes, groups, sketches in zip(nodes["id"], nodes["n_shingles"], nodes["component"], nodes["sketch"]):
-                ids, sizes, groups = (np.asarray(x, np.int64) for x in (ids, sizes, groups))
-                if (groups == groups[0]).all():
-                    continue
-                tokens = np.frombuffer(b"".join(sketches), "<u2").reshape(-1, TOKENS)
-                for i in range(len(ids)):
-                    agreeing = (tokens == tokens[i]).sum(axis=1)
-                    fits = np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i]) - 1e-6
-                    open_ = np.flatnonzero((agreeing >= least) & fits & (groups != groups[i]))
-                    if len(open_):
-                        best = open_[np.argsort(-agreeing[open_], kind="stable")[:count]]
-                        out.append(np.stack([np.full(len(best), ids[i]), ids[best], agreeing[best], np.full(len(best), len(open_) > count)], axis=1))
-            yield pd.DataFrame(np.concatenate(out), columns=["id", "partner", "agreeing", "more"])
-
-    return partners
+            rows = [(ids[a], ids[b]) for ids, sets in zip(nodes["id"], nodes["shingles"])
+                    for a, b in node_links([np.frombuffer(s, np.uint64) for s in sets], percent)]
+            yield pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+
+    return links_in_nodes
 
 
 def _linked(percent: int):
@@ -189,33 +239,32 @@ def near_duplicate_groups(
     nodes = stored(nodes.join(sets, "id").select("node", "id", "n_shingles", "sketch"), "tree-nodes")
     met = nodes.select("id") if alike is None else nodes.select("id").union(alike.select(F.explode(F.array("a", "b"))))
     groups = stored(met.select("id", F.col("id").alias("component")).distinct(), "components")
-    for count in PARTNERS:
-        members = (
-            nodes.join(small(groups), "id").groupBy("node")
-            .agg(F.collect_list(F.struct("id", "n_shingles", "component", "sketch")).alias("m"))
-        )
-        found = stored(
-            members.select("m.id", "m.n_shingles", "m.component", "m.sketch")
-            .mapInPandas(_partners(count, 0.01 * percent), "id long, partner long, agreeing long, more long"),
-            "partners",
-        )
-        best = found
-        if count == 1:
-            best = found.groupBy("id").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"))
-        pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
-        if count == 1 and alike is not None:
-            pairs = pairs.unionByName(alike)
-        pairs = stored(pairs.distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        full = stored(texts.join(small(wanted), "doc_id", "left_semi").mapInPandas(_full_sets(size), "id long, shingles binary"), "full-sets")
-        links = (
-            pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-            .mapInPandas(_linked(percent), "a long, b long")
-        )
-        groups = stored(_joined(groups, links), "components")
-        if found.where("more > 0").isEmpty():
-            break
+
+    def members() -> DataFrame:
+        known = nodes.join(small(groups), "id").groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "component", "sketch")).alias("m"))
+        return known.select("node", "m.id", "m.n_shingles", "m.component", "m.sketch")
+
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(small(ids.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+        return stored(wanted.mapInPandas(_full_sets(size), "id long, shingles binary"), "full-sets")
+
+    threshold = 0.01 * percent
+    best = members().mapInPandas(_best_partners(threshold), "id long, partner long, agreeing long")
+    best = best.groupBy("id").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"))
+    pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+    pairs = stored((pairs if alike is None else pairs.unionByName(alike)).distinct(), "pairs")
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    links = (
+        pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+        .mapInPandas(_linked(percent), "a long, b long")
+    )
+    groups = stored(_joined(groups, links), "components")
+
+    unsettled = stored(members().mapInPandas(_unsettled(threshold), "node long, id long"), "unsettled")
+    together = unsettled.join(full_sets(unsettled), "id").groupBy("node").agg(F.collect_list(F.struct("id", "shingles")).alias("m"))
+    links = together.select("m.id", "m.shingles").mapInPandas(_links_in_nodes(percent), "a long, b long")
+    groups = stored(_joined(groups, links), "components")
     named = sets.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
