@@ -46,9 +46,20 @@ def small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 
 def sampled_texts(docs: DataFrame, id_col: str, columns: list[str], rows: int, by: str | None = None) -> list:
-    """At most ``rows`` rows (of each value of ``by``) with the given columns,
-    chosen by a hash of the id. Only the chosen rows' texts are moved."""
-    keys = docs.select(F.col(id_col).alias("id"), (F.col(by) if by else F.lit(0)).alias("by"))
+    """The given columns of at most ``rows`` documents (of each value of
+    ``by``), chosen by a hash of the id.
+
+    Only the chosen documents' texts are moved. A first look at the hash
+    leaves about twice as many ids as wanted, so that ranking them stays a
+    small task at any size. Rows that repeat an id count once.
+    """
+    keys = stored(docs.select(F.col(id_col).alias("id"), (F.col(by) if by else F.lit(0)).alias("by")).distinct(), "sample-ids")
+    groups = small(keys.groupBy("by").agg(F.count("*").alias("n")))
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
     order = W.partitionBy("by").orderBy(F.xxhash64("id"), "id")
-    chosen = keys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("id").distinct()
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi").select(*columns).collect()
+    chosen = (
+        keys.join(groups, "by").where(place * F.col("n") <= 2 * rows + 50)
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("id").distinct()
+    )
+    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi")
+    return texts.dropDuplicates([id_col, *([by] if by else [])]).select(*columns).collect()
