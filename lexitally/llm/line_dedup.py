@@ -1,11 +1,11 @@
 """Deleting passages that repeat earlier ones, line by line.
 
-From each line on, the shortest run of lines with half the wanted words is
-hashed. Of those that lie in a window of the wanted length, the one with the
-least hash is a fingerprint. Copies of a passage have equal windows, so any two
-of the wanted length share a fingerprint. Each fingerprint is matched with its
-first occurrence in the collection, and the match is extended line by line in
-both directions. The later copy goes.
+From each line on, the shortest run of lines with the wanted number of words is
+a window, and runs with half as many words are hashed. The least hash inside a
+window is its fingerprint. Equal windows have equal fingerprints, so only
+windows whose fingerprint stands in several places can be repeats. Each of them
+is matched with the first equal window in the collection, and the match is
+extended line by line in both directions. The later copy goes.
 """
 
 from __future__ import annotations
@@ -21,21 +21,25 @@ from pyspark.sql import functions as F
 from lexitally.llm.common import small, stored
 
 
-def fingerprints(text: str, min_words: int) -> tuple[np.ndarray, list[int], list[int]]:
-    """The hashes of a text's lines, and its fingerprints' hashes and first
-    lines."""
+def fingerprints(text: str, min_words: int) -> tuple[np.ndarray, ...]:
+    """The hashes of a text's lines, and for each window its fingerprint, the
+    fingerprint's line, the window's own hash and its first line."""
     lines = [line.strip() for line in text.split("\n")]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
     before = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])])
     starts = np.flatnonzero(np.diff(before))
-    ends = np.searchsorted(before, before[starts] + (min_words + 1) // 2)
-    starts, ends = starts[ends < len(before)], ends[ends < len(before)]
-    passages = [xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) for a, b in zip(starts, ends)]
-    # Passages in the window of each one: those that end within min_words.
-    window_ends = np.searchsorted(before, before[starts] + min_words, side="right") - 1
-    stops = np.searchsorted(ends, window_ends, side="right").tolist()
-    chosen = sorted({min(range(k, max(k + 1, stop)), key=passages.__getitem__) for k, stop in enumerate(stops)})
-    return hashes, np.array([passages[k] for k in chosen], np.uint64).view(np.int64), starts[chosen].astype(np.int32)
+    # Where the shortest run with so many words ends, for each first line.
+    ends = lambda words: (lambda at: at[at < len(before)].tolist())(np.searchsorted(before, before[starts] + words))
+    half_ends, window_ends = ends((min_words + 1) // 2), ends(min_words)
+    starts = starts.tolist()
+    run_hash = lambda first, end: xxhash.xxh3_64_intdigest(hashes[first:end].tobytes())
+    runs = [run_hash(*run) for run in zip(starts, half_ends)]
+    stops = np.searchsorted(half_ends, window_ends, side="right").tolist()
+    least = [min(range(k, stop), key=runs.__getitem__) for k, stop in enumerate(stops)]
+    signed = lambda values: np.array(values, np.uint64).view(np.int64)
+    return (
+        hashes, signed([runs[k] for k in least]), np.array([starts[k] for k in least], np.int32),
+        signed([run_hash(*window) for window in zip(starts, window_ends)]), np.array(starts[: len(window_ends)], np.int32))
 
 
 def repeated_lines(lines: np.ndarray, earlier: np.ndarray, shift: int, seeds: np.ndarray) -> np.ndarray:
@@ -55,7 +59,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [fingerprints(text, min_words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"]}).join(pd.DataFrame(rows, columns=["hashes", "prints", "starts"], index=batch.index))
+            yield pd.DataFrame({"doc_id": batch["doc_id"]}).join(pd.DataFrame(rows, columns=["hashes", "print", "line", "window", "start"], index=batch.index))
 
     def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,13 +70,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     known = stored(
         texts.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-        .mapInPandas(profiles, "doc_id long, hashes array<long>, prints array<long>, starts array<int>"),
+        .mapInPandas(profiles, "doc_id long, hashes array<long>, print array<long>, line array<int>, window array<long>, start array<int>"),
         "line-hashes",
     )
-    prints = known.select("doc_id", F.explode(F.arrays_zip("prints", "starts")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.starts").alias("start"))
-    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    windows = known.select("doc_id", F.inline(F.arrays_zip("print", "line", "window", "start")))
+    place = F.xxhash64("doc_id", "line")
+    repeated = stored(windows.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("print"), "fingerprints")
+    candidates = stored(windows.join(small(repeated), "print").select("doc_id", "window", "start"), "windows")
+    first = stored(candidates.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-windows")
     matches = stored(
-        prints.join(first, "print").where("doc_id <> first.doc_id or start <> first.start")
+        candidates.join(small(first), "window").where("doc_id <> first.doc_id or start <> first.start")
         .groupBy("doc_id", F.col("first.doc_id").alias("first_id"), (F.col("start") - F.col("first.start")).alias("shift"))
         .agg(F.collect_set("start").alias("seeds")),
         "line-matches",
@@ -90,8 +97,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """``docs`` without the lines that repeat a passage of ``min_words`` or
     more words from a document with a smaller id, or from further up in the
-    same one. Of every passage, the first copy stays. Shorter repeats, down to
-    half as many words, go where a fingerprint happens to fall on them.
+    same one. Of every passage, the first copy stays, and so do shorter
+    repeats.
 
     Lines are compared without the white space around them. A document that
     only repeats others is left with an empty text. Null texts and rows
