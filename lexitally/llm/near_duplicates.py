@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ TOKENS = 64
 FACTORS, OFFSETS = np.random.default_rng(5).integers(1, 2**32, (2, TOKENS, 1), dtype=np.uint32) | np.uint32(1)
 # Largest node whose documents are compared with each other.
 NODE_SIZE = 1500
+# Documents whose shingles a task holds at a time, and shingles of a node that
+# are compared at a time.
+PART = 1000
+SHINGLE_BLOCK = 1024
 
 
 def _least_agreeing(threshold: float) -> int:
@@ -76,9 +81,13 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype("<u2").tobytes()
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[at : at + PART] for batch in batches for at in range(0, len(batch), PART))
+
+
 def _profiles(size: int):
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
+        for docs in _parts(batches):
             rows = []
             for text in docs["text"]:
                 shingles = shingle_set(text, size)
@@ -155,19 +164,19 @@ def node_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     common = common[np.argsort(shingle[common], kind="stable")]
     column = np.unique(shingle[common], return_inverse=True)[1]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        block = slice(*np.searchsorted(column, [first, first + 4096]))
-        holds = np.zeros((len(sets), 4096), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLE_BLOCK):
+        block = slice(*np.searchsorted(column, [first, first + SHINGLE_BLOCK]))
+        holds = np.zeros((len(sets), SHINGLE_BLOCK), np.float32)
         holds[owner[common[block]], column[block] - first] = 1
         shared += holds @ holds.T
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared.astype(np.int64))
     seen, links = np.zeros(len(sets), bool), []
     for i in range(len(sets)):
         reached = [] if seen[i] else [i]
         seen[i] = True
         while reached:
             at = reached.pop()
-            new = np.flatnonzero(linked[at] & ~seen)
+            both = shared[at].astype(np.int64)
+            new = np.flatnonzero((100 * both >= percent * (sizes[at] + sizes - both)) & ~seen)
             seen[new] = True
             links += [(at, int(k)) for k in new]
             reached += new.tolist()
@@ -175,11 +184,13 @@ def node_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _links_in_nodes(percent: int):
-    def links_in_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Read straight from Arrow's memory, as nodes hold many full sets.
+    def links_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes in batches:
-            rows = [(ids[a], ids[b]) for ids, sets in zip(nodes["id"], nodes["shingles"])
-                    for a, b in node_links([np.frombuffer(s, np.uint64) for s in sets], percent)]
-            yield pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+            for members, shingles in zip(nodes.column("id"), nodes.column("shingles")):
+                ids = members.values.to_numpy()
+                links = np.array(node_links([np.frombuffer(s.as_buffer(), np.uint64) for s in shingles.values], percent), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
 
     return links_in_nodes
 
@@ -199,7 +210,7 @@ def _linked(percent: int):
 
 def _full_sets(size: int):
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
+        for docs in _parts(batches):
             yield pd.DataFrame({"id": docs["doc_id"], "shingles": [shingle_set(t, size).tobytes() for t in docs["text"]]})
 
     return full_sets
@@ -263,7 +274,7 @@ def near_duplicate_groups(
 
     unsettled = stored(members().mapInPandas(_unsettled(threshold), "node long, id long"), "unsettled")
     together = unsettled.join(full_sets(unsettled), "id").groupBy("node").agg(F.collect_list(F.struct("id", "shingles")).alias("m"))
-    links = together.select("m.id", "m.shingles").mapInPandas(_links_in_nodes(percent), "a long, b long")
+    links = together.select("m.id", "m.shingles").mapInArrow(_links_in_nodes(percent), "a long, b long")
     groups = stored(_joined(groups, links), "components")
     named = sets.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
