@@ -29,6 +29,7 @@ from lexitally.jobs.articles import (
     unique_article_word_counts,
     validate_articles,
 )
+from lexitally.jobs.associations import article_keywords, phrase_counts, target_related_words, trending_words
 from lexitally.jobs.counts import (
     daily_word_counts,
     headline_and_body_word_counts,
@@ -73,6 +74,7 @@ __all__ = [
     "approx_distinct_words_by_label",
     "approx_token_count_percentiles",
     "approx_top_words",
+    "article_keywords",
     "article_term_counts",
     "article_vocabulary_size",
     "both_reports",
@@ -93,6 +95,7 @@ __all__ = [
     "label_word_weights",
     "late_arrival_report",
     "list_target_reports",
+    "phrase_counts",
     "records_scan",
     "records_vocabulary_report",
     "redelivery_audit",
@@ -105,6 +108,7 @@ __all__ = [
     "target_doc_counts_by_label",
     "target_occurrences",
     "target_occurrences_by_split",
+    "target_related_words",
     "target_report",
     "title_word_counts",
     "token_count",
@@ -113,6 +117,7 @@ __all__ = [
     "top_words",
     "top_words_by_label",
     "total_words",
+    "trending_words",
     "unique_article_word_counts",
     "validate_articles",
     "vocabulary_growth",
