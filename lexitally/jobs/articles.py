@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.jobs.common import ARTICLES, CORRECTIONS, TEXT, latest_articles
+from lexitally.jobs.common import ARTICLES, CORRECTIONS, TEXT, articles, latest_articles
 from lexitally.operators import counts, quality, vocabulary
+from lexitally.operators.dedup import latest_by_key
 from lexitally.plans.current_articles import CurrentArticleStore, report_unknown, current_articles
 from lexitally.plans.routing import route_articles
 from lexitally.sources.corpus import read_table
@@ -35,7 +36,9 @@ GROUP BY article_id, word
 
 def article_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token and distinct-word counts of each article's latest delivery."""
-    return vocabulary.article_vocabulary_size(latest_articles(spark, data_dir, TEXT), TEXT)
+    # Every delivery is counted where it is read, so that no text is shuffled.
+    sizes = vocabulary.article_vocabulary_size(articles(spark, data_dir, "article_id", "ingested_at", TEXT), TEXT, ["ingested_at"])
+    return latest_by_key(sizes).drop("ingested_at")
 
 
 ARTICLE_VOCABULARY_SIZE_SQL = f"""

@@ -20,12 +20,14 @@ def article_term_counts(articles: DataFrame, text_col: str = "description", key:
     return explode_tokens(articles, text_col, [key]).groupBy(key, WORD).agg(F.count(F.lit(1)).alias("term_count"))
 
 
-def article_vocabulary_size(articles: DataFrame, text_col: str = "description", key: str = "article_id") -> DataFrame:
-    """Per row: token count and distinct-token count, 0 and 0 for NULL or
-    token-free text. A row-local computation with no shuffle."""
+def article_vocabulary_size(
+    articles: DataFrame, text_col: str = "description", keep: Sequence[str] = (), key: str = "article_id"
+) -> DataFrame:
+    """Per row: ``key``, the ``keep`` columns, token count and distinct-token
+    count, 0 and 0 for NULL or token-free text. Nothing is shuffled."""
     tokens = tokenize(text_col)
     return articles.select(
-        key, count_of(tokens).alias("n_tokens"), count_of(F.array_distinct(tokens)).alias("n_distinct")
+        key, *keep, count_of(tokens).alias("n_tokens"), count_of(F.array_distinct(tokens)).alias("n_distinct")
     )
 
 

@@ -60,6 +60,8 @@ def test_per_label_top_words_limit_before_exchange(spark, sf001):
 def test_latest_delivery_is_an_aggregate_not_a_window(spark, sf001):
     plan = plan_of(articles.article_vocabulary_size(spark, sf001))
     assert "max_by" in plan and "Window" not in plan
+    # Only the counts are shuffled, not the texts.
+    assert re.search(r"partial_max_by\([^\n]*n_tokens", plan) and not re.search(r"partial_max_by\([^\n]*description", plan)
 
 
 @pytest.mark.parametrize("job", [counts.top_words, counts.word_frequencies, counts.word_counts_by_source])
