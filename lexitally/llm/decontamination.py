@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import shingle_hashes, small, stored, words
+from lexitally.llm.common import shingle_hashes, small, words
+from lexitally.sources.storage import stored
 
 ORDER_SEED = 7
 

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import small, stored
+from lexitally.llm.common import small
+from lexitally.sources.storage import stored
 
 
 def fingerprints(text: str, min_words: int) -> tuple[np.ndarray, ...]:

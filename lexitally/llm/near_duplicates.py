@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import small, stored
+from lexitally.llm.common import small
 from lexitally.llm.components import connected_components
+from lexitally.sources.storage import stored
 
 TREES = 20
 # Levels of a tree before node sizes are looked at, and those added at a time

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import small, stored
+from lexitally.llm.common import small
+from lexitally.sources.storage import stored
 
 # Parts into which the documents of one shard and size class are split, so
 # that no task has to order a whole shard.
