@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from lexitally.sources.storage import stored
 
-
 LEAF = 128
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 2_000
