@@ -2,11 +2,15 @@
 
 Documents walk down a number of independent random trees. At every level a
 tree branches by one minwise token of the document's shingle set, so two sets
-of similarity ``s`` stay together with probability ``s`` a level. A node is
-split further until it is small; its documents are then compared with each
-other by sketch, and promising pairs on their full sets. With 20 trees and
-three levels, the chance that two documents just at the threshold of 0.8 never
-meet is below one in a million.
+of similarity ``s`` stay together with probability ``s`` a level. The documents
+of a node are compared with each other by sketch, and promising pairs on their
+full sets. With 20 trees and three levels, the chance that two documents just
+at the threshold of 0.8 never meet is below one in a million.
+
+A crowded node is first dealt into parts that share some documents, which joins
+large groups at little cost. The documents outside its largest group then meet
+all others of the node, part by part, so crowding loses no pair. This last step
+grows with the number of such documents times the size of the node.
 
 Only groups are wanted, not all pairs in them. Each document first tests its
 best partner, which joins most groups. Documents that still have similar ones
@@ -23,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.common import small
@@ -31,16 +35,14 @@ from lexitally.llm.components import connected_components
 from lexitally.sources.storage import stored
 
 TREES = 20
-# Levels of a tree before node sizes are looked at, and those added at a time
-# to nodes that are too large.
-FIRST_LEVELS = 3
-MORE_LEVELS = 3
-# Minwise tokens of a sketch, kept as 16 bits each. Trees start at different
-# tokens and wrap around.
+LEVELS = 3
+# Minwise tokens of a sketch, kept as 16 bits each. Every tree has its own.
 TOKENS = 64
 FACTORS, OFFSETS = np.random.default_rng(5).integers(1, 2**32, (2, TOKENS, 1), dtype=np.uint32) | np.uint32(1)
-# Largest node whose documents are compared with each other.
+# Largest node whose documents are compared with each other at once, and how
+# many documents the parts of a larger one share, about.
 NODE_SIZE = 1500
+SHARED = 16
 # Documents whose shingles a task holds at a time, and shingles of a node that
 # are compared at a time.
 PART = 1000
@@ -98,25 +100,47 @@ def _profiles(size: int):
     return profiles
 
 
-def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Tree nodes with at least two and at most ``NODE_SIZE`` sets, as rows
-    ``(node, id)``. Sets that no level parts agree in nearly every token; the
-    second result links each of them to the smallest id among them."""
-    members = sets.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    twice, levels, found = F.concat("sketch", "sketch"), FIRST_LEVELS, None
-    while True:
-        path = F.substring(twice, F.col("tree") * (2 * FIRST_LEVELS) + 1, F.lit(2 * levels))
-        keyed = members.select("id", "sketch", "tree", F.xxhash64("tree", F.lit(levels), path).alias("node"))
-        sizes = stored(keyed.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"), "node-sizes")
-        ready = keyed.select("node", "id").join(small(sizes.where(F.col("n") <= NODE_SIZE).select("node")), "node")
-        found = ready if found is None else found.unionByName(ready)
-        large = sizes.where(F.col("n") > NODE_SIZE)
-        if large.isEmpty():
-            return found, None
-        if levels >= TOKENS // 2:
-            return found, keyed.join(small(large), "node").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
-        members = keyed.join(small(large.select("node")), "node", "left_semi").select("id", "sketch", "tree")
-        levels += MORE_LEVELS
+def _part(parts: Column) -> Column:
+    """The part, of so many, that a document belongs to."""
+    return F.pmod(F.xxhash64("id", F.lit(1)), parts)
+
+
+def _parts_of(n: Column) -> Column:
+    """How many parts ``n`` documents make, two of which fit a node."""
+    return F.ceil(n * 2.2 / NODE_SIZE)
+
+
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tree nodes with at least two sets, as rows ``(node, id)``: those to
+    compare, with crowded ones dealt into parts, and the crowded ones whole."""
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    path = F.substring(F.col("sketch"), F.col("tree") * (2 * LEVELS) + 1, F.lit(2 * LEVELS))
+    keyed = sets.select("id", "sketch", tree).select("id", F.xxhash64("tree", path).alias("node"))
+    sizes = stored(keyed.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+    ready = keyed.join(small(sizes.where(F.col("n") <= NODE_SIZE).select("node")), "node")
+    crowded = stored(keyed.join(small(sizes.where(F.col("n") > NODE_SIZE)), "node"), "crowded-nodes")
+    parts = _parts_of(F.col("n"))
+    shared = F.pmod(F.xxhash64("id"), F.floor(F.col("n") / SHARED)) == 0
+    part = F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(_part(parts))))
+    dealt = crowded.select("node", "id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "id")
+    return ready.select("node", "id").unionByName(dealt), crowded.select("node", "id")
+
+
+def _remaining(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes ``(node, id)`` in which each set outside the largest group of a
+    crowded node meets every other set of that node."""
+    placed = crowded.join(small(groups), "id")
+    counts = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("n"))
+    largest = largest.where("n > inside").select("node", "largest", _parts_of(F.col("inside")).alias("inner"), _parts_of(F.col("n") - F.col("inside")).alias("outer"))
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    pair = lambda a, b, kind: F.struct(a.alias("a"), b.alias("b"), F.lit(kind).alias("kind"))
+    inner, outer = _part(F.col("inner")), _part(F.col("outer"))
+    with_inner = F.transform(upto("inner"), lambda part: pair(outer, part, 0))
+    with_outer = F.transform(F.filter(upto("outer"), lambda part: part != outer), lambda part: pair(F.least(outer, part), F.greatest(outer, part), 1))
+    meets = F.when(F.col("component") == F.col("largest"), F.transform(upto("outer"), lambda part: pair(part, inner, 0))).otherwise(F.concat(with_inner, with_outer))
+    dealt = placed.join(small(largest), "node").select("node", "id", F.explode(meets).alias("meets"))
+    return dealt.select(F.xxhash64("node", "meets.a", "meets.b", "meets.kind").alias("node"), "id")
 
 
 def _similar(nodes: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray, int, np.ndarray, np.ndarray]]:
@@ -247,12 +271,12 @@ def near_duplicate_groups(
         .groupBy("key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "shingle-sets",
     )
-    nodes, alike = _nodes(sets)
-    nodes = stored(nodes.join(sets, "id").select("node", "id", "n_shingles", "sketch"), "tree-nodes")
-    met = nodes.select("id") if alike is None else nodes.select("id").union(alike.select(F.explode(F.array("a", "b"))))
-    groups = stored(met.select("id", F.col("id").alias("component")).distinct(), "components")
+    nodes, crowded = _nodes(sets)
+
+    def with_sketches(nodes: DataFrame) -> DataFrame:
+        return stored(nodes.join(sets, "id").select("node", "id", "n_shingles", "sketch"), "tree-nodes")
 
-    def members() -> DataFrame:
+    def members(nodes: DataFrame, groups: DataFrame) -> DataFrame:
         known = nodes.join(small(groups), "id").groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "component", "sketch")).alias("m"))
         return known.select("node", "m.id", "m.n_shingles", "m.component", "m.sketch")
 
@@ -260,23 +284,28 @@ def near_duplicate_groups(
         wanted = texts.join(small(ids.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
         return stored(wanted.mapInPandas(_full_sets(size), "id long, shingles binary"), "full-sets")
 
+    def settled(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        """``groups`` after joining all that have similar sets in a node."""
+        unsettled = stored(members(nodes, groups).mapInPandas(_unsettled(threshold), "node long, id long"), "unsettled")
+        together = unsettled.join(full_sets(unsettled), "id").groupBy("node").agg(F.collect_list(F.struct("id", "shingles")).alias("m"))
+        links = together.select("m.id", "m.shingles").mapInArrow(_links_in_nodes(percent), "a long, b long")
+        return stored(_joined(groups, links), "components")
+
     threshold = 0.01 * percent
-    best = members().mapInPandas(_best_partners(threshold), "id long, partner long, agreeing long")
+    nodes = with_sketches(nodes)
+    groups = stored(nodes.select("id", F.col("id").alias("component")).distinct(), "components")
+    best = members(nodes, groups).mapInPandas(_best_partners(threshold), "id long, partner long, agreeing long")
     best = best.groupBy("id").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"))
-    pairs = best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
-    pairs = stored((pairs if alike is None else pairs.unionByName(alike)).distinct(), "pairs")
+    pairs = stored(best.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct(), "pairs")
     full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     links = (
         pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         .mapInPandas(_linked(percent), "a long, b long")
     )
-    groups = stored(_joined(groups, links), "components")
-
-    unsettled = stored(members().mapInPandas(_unsettled(threshold), "node long, id long"), "unsettled")
-    together = unsettled.join(full_sets(unsettled), "id").groupBy("node").agg(F.collect_list(F.struct("id", "shingles")).alias("m"))
-    links = together.select("m.id", "m.shingles").mapInArrow(_links_in_nodes(percent), "a long, b long")
-    groups = stored(_joined(groups, links), "components")
+    groups = settled(nodes, stored(_joined(groups, links), "components"))
+    if not crowded.isEmpty():
+        groups = settled(with_sketches(_remaining(crowded, groups)), groups)
     named = sets.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
