@@ -15,7 +15,7 @@ from lexitally.llm.license_scan import license_spans, license_summary
 from lexitally.llm.line_dedup import without_repeated_passages
 from lexitally.llm.near_duplicates import near_duplicate_groups
 from lexitally.llm.packing import packed_sequences
-from lexitally.llm.resharding import reshard, rewrite_shards
+from lexitally.llm.resharding import numbered, reshard, rewrite_shards
 from lexitally.llm.secret_scan import MODEL, secret_spans
 from lexitally.llm.tokens import tokenizer_path
 from lexitally.llm.vector_search import fixed_point, top_inner_products
@@ -58,11 +58,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move documents from six shards that keep sources together to eight of
     equal size, rewrite the affected shards and list what lies where."""
-    docs = read_table(spark, data_dir, "documents")
-    dealt = reshard(docs, F.pmod(F.xxhash64("source"), F.lit(6)), shards=8)
+    docs = numbered(read_table(spark, data_dir, "documents"), "row_id")
+    dealt = reshard(docs, F.pmod(F.xxhash64("source"), F.lit(6)), shards=8, id_col="row_id")
     path = new_work_dir(spark, "shards")
-    rewritten = rewrite_shards(docs, dealt, path)
-    unmoved = docs.join(dealt.where(~F.col("shard").isin(rewritten)).select("doc_id", "shard", "slot"), "doc_id")
+    rewritten = rewrite_shards(docs, dealt, path, id_col="row_id")
+    unmoved = docs.join(dealt.where(~F.col("shard").isin(rewritten)).select(F.col("doc_id").alias("row_id"), "shard", "slot"), "row_id")
     stored = unmoved
     if rewritten:
         stored = spark.read.schema(unmoved.schema).parquet(path)

@@ -66,6 +66,12 @@ def _numbered_before(df: DataFrame, by: list[str], blocks: list[str], value: Col
     return totals.select(*by, *blocks, F.coalesce(F.sum("total").over(order), F.lit(0)).alias(name))
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, stored with a column ``name`` that holds a different number in
+    every row. It serves as the id where ids may be null or repeated."""
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal documents to ``shards`` shards of equal size in bytes, moving as
     few bytes as possible: ``(doc_id, size, old_shard, shard, slot)``.
@@ -73,8 +79,8 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, id_col: str = "doc_
     ``size`` is the text's length in UTF-8 plus one, so null and empty texts
     have size 1. ``slot`` numbers a shard's documents from 0 without gaps.
     Shards differ by less than a few documents. ``old_shard`` gives the present shard
-    as a number from 0; null means 0. Ids should be unique. Documents with
-    equal texts may part. An empty table gives an empty result.
+    as a number from 0; null means 0. Ids must be unique and not null for
+    :func:`rewrite_shards`; :func:`numbered` gives such. Documents with equal texts may part. An empty table gives an empty result.
     """
     facts = stored(
         docs.select(

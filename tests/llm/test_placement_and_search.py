@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from lexitally.llm import vector_search
 from lexitally.llm.components import connected_components
+from lexitally.llm.queries import resharded_documents
 from lexitally.llm.resharding import cheapest_flow, reshard, rewrite_shards
 from lexitally.llm.vector_search import fixed_point, top_inner_products
 
@@ -46,6 +48,15 @@ def test_shards_are_equal_and_little_moves(spark, scratch):
     assert reshard(docs.limit(0), F.col("old"), shards=4).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_keep_their_place(spark, scratch):
+    rows = [(None if i % 3 == 0 else i // 4, f"text {i}", f"source {i % 7}") for i in range(300)] + [(1, "same", "a")] * 3
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = resharded_documents(spark, scratch).collect()
+    count = lambda pairs: sorted(pairs, key=str)
+    assert count((r["doc_id"], r["text_crc32"]) for r in found) == count((i, zlib.crc32(text.encode())) for i, text, _ in rows)
+    assert len({(r["shard"], r["slot"]) for r in found}) == len(rows)
+
+
 def test_search_equals_all_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 20)
