@@ -109,10 +109,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     :func:`fixed_point` gives. A query is not its own result. Equal scores go
     by the smaller id; there are fewer results if there are fewer vectors.
     Shorter vectors count as continued by zeros. Rows with a null id or vector
-    take no part; repeated rows are results of their own.
+    take no part. Repeated rows of ``vectors`` are results of their own. So are
+    repeated queries, and queries that share an id but not the vector: each has
+    its own ``k`` results.
     """
     valid = "id is not null and vector is not null"
-    vectors, queries = (stored(t.where(valid).select(F.col("id").cast("long"), "vector"), "vectors") for t in (vectors, queries))
+    vectors, queries = (t.where(valid).select(F.col("id").cast("long"), "vector") for t in (vectors, queries))
+    vectors = stored(vectors, "vectors")
+    # Queries are told apart by a number of their own, as ids may repeat.
+    queries = stored(queries.withColumn("number", F.monotonically_increasing_id()), "queries")
     shards = -(-vectors.count() // SHARD_ROWS) or 1
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
 
@@ -122,24 +127,24 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             width = max(map(len, [*found["vector"], *asked["vector"]]))
             rows, ids = _stack(found["vector"], width), found["id"].to_numpy()
             tree = ball_tree(rows)
-            for query, own, floor in zip(_stack(asked["vector"], width), asked["id"], asked["floor"]):
-                out += [(own, -i, score) for score, i in search(tree, rows, ids, query, own, k, floor)]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
+            for query, own, number, floor in zip(_stack(asked["vector"], width), asked["id"], asked["number"], asked["floor"]):
+                out += [(number, own, -i, score) for score, i in search(tree, rows, ids, query, own, k, floor)]
+        return pd.DataFrame(out, columns=["number", "query_id", "vec_id", "score"], dtype="int64")
 
     def matched(asked: DataFrame, of_block: Column) -> DataFrame:
         """Search the shards ``of_block`` for the queries of each block."""
         pairs = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         placed = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", pairs).where(of_block)
         wanted = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(of_block)
-        return placed.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(searched, "query_id long, vec_id long, score long")
+        return placed.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(searched, "number long, query_id long, vec_id long, score long")
 
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks)).cast("int"))
     home = F.col("shard") == F.col("block") % shards
     first = stored(matched(asked.withColumn("floor", F.lit(LOWEST)), home), "first-results")
-    reached = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    floors = reached.where(F.col("n") >= k).select(F.col("query_id").alias("id"), F.col("least").alias("floor"))
-    rest = matched(asked.join(floors, "id", "left").fillna(LOWEST, ["floor"]), ~home)
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    reached = first.groupBy("number").agg(F.min("score").alias("least"), F.count("*").alias("n"))
+    floors = reached.where(F.col("n") >= k).select("number", F.col("least").alias("floor"))
+    rest = matched(asked.join(floors, "number", "left").fillna(LOWEST, ["floor"]), ~home)
+    order = W.partitionBy("number").orderBy(F.desc("score"), "vec_id")
     return (
         first.unionByName(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

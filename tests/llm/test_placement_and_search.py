@@ -57,6 +57,14 @@ def test_rows_without_an_id_or_with_a_repeated_one_keep_their_place(spark, scrat
     assert len({(r["shard"], r["slot"]) for r in found}) == len(rows)
 
 
+def test_repeated_queries_have_all_their_results(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 20)
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(100)], "id long, vector array<long>")
+    asked = vectors.where("id = 7")
+    found = top_inner_products(vectors, asked.union(asked), k=5).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(rank, 100 - rank) for rank in range(1, 6) for _ in range(2)]
+
+
 def test_search_equals_all_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 20)
