@@ -21,7 +21,8 @@ from lexitally.operators.tokens import WORD
 from lexitally.operators.vocabulary import article_term_counts
 from lexitally.sources.storage import stored
 
-# Most target words whose neighbours are counted at once.
+# Most target words that are looked up in every row at once; rows are joined
+# with a longer list.
 MAX_TARGETS = 10_000
 
 
@@ -83,17 +84,23 @@ def related_words(articles: DataFrame, targets: Sequence[str], text_col: str = "
     rows.
     """
     wanted = sorted({t for t in targets if t is not None})
-    if len(wanted) > MAX_TARGETS:
-        raise ValueError(f"at most {MAX_TARGETS} target words, not {len(wanted)}")
     n_rows = articles.count()
     holders = stored(word_doc_counts(articles, text_col), "word-rows")
     rows = articles.select(F.array_distinct(tokenize(text_col)).alias("words"))
-    found = F.array_intersect("words", F.lit(wanted).cast("array<string>"))
+    if len(wanted) > MAX_TARGETS:
+        listed = F.broadcast(articles.sparkSession.createDataFrame([(t,) for t in wanted], "target string"))
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "row-words")
+        found = rows.select("row", F.explode("words").alias("target")).join(listed, "target").join(rows, "row")
+        of_targets = holders.withColumnRenamed(WORD, "target").join(listed, "target")
+    else:
+        literal = F.array_intersect("words", F.lit(wanted).cast("array<string>"))
+        found = rows.select(F.explode(literal).alias("target"), "words")
+        of_targets = holders.where(F.col(WORD).isin(wanted)).withColumnRenamed(WORD, "target")
     together = (
-        rows.select(F.explode(found).alias("target"), "words").select("target", F.explode("words").alias(WORD))
+        found.select("target", F.explode("words").alias(WORD))
         .where(F.col(WORD) != F.col("target")).groupBy("target", WORD).agg(F.count(F.lit(1)).alias("rows_together"))
     )
-    of_targets = holders.where(F.col(WORD).isin(wanted)).select(F.col(WORD).alias("target"), F.col("doc_count").alias("target_rows"))
+    of_targets = of_targets.select("target", F.col("doc_count").alias("target_rows"))
     scored = (
         together.join(F.broadcast(of_targets), "target").join(holders, WORD)
         .withColumn("expected_rows", F.col("target_rows") * F.col("doc_count") / F.lit(n_rows))

@@ -31,7 +31,9 @@ def test_keywords_of_the_latest_delivery(spark):
     }
 
 
-def test_related_words_share_rows_beyond_chance(spark):
+@pytest.mark.parametrize("max_targets", [1, 10_000])
+def test_related_words_share_rows_beyond_chance(spark, monkeypatch, max_targets):
+    monkeypatch.setattr(associations, "MAX_TARGETS", max_targets)
     rows = spark.createDataFrame([("oil price price",), ("oil price",), ("Oil x",), (None,)], "description string")
     got = associations.related_words(rows, ["oil", "absent", None, ""]).collect()
     assert [tuple(r) for r in got] == [("oil", 1, "price", 2, 1.0, pytest.approx(1 / math.sqrt(2)))]
