@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.copied_passages import without_copied_passages
 from lexitally.llm.decontamination import contained_items
 from lexitally.llm.language_id import document_languages
 from lexitally.llm.license_scan import license_spans, license_summary
@@ -90,3 +91,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     product."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), fixed_point("embedding").alias("vector"))
     return top_inner_products(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
+def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without the passages of 50 words or
+    more that it shares with earlier ones, and a digest of the rest."""
+    rest = without_copied_passages(read_table(spark, data_dir, "documents"))
+    kept = F.array_join(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), " ")
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
