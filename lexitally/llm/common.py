@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -55,3 +58,12 @@ def sampled_texts(docs: DataFrame, id_col: str, columns: list[str], rows: int, b
     )
     texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi")
     return texts.dropDuplicates([id_col, *([by] if by else [])]).select(*columns).collect()
+
+
+def portions(batches: Iterator[pd.DataFrame], characters: int) -> Iterator[pd.DataFrame]:
+    """``batches`` in parts whose column ``text`` has about so many characters,
+    or one row if that alone has more."""
+    for batch in batches:
+        part = (batch["text"].str.len().cumsum() // characters).to_numpy()
+        for _, rows in batch.groupby(part):
+            yield rows.reset_index(drop=True)

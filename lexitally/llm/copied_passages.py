@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.llm.common import portions
+
 # Characters of the texts that a task handles at a time, and of those whose
 # runs share a bucket.
 PORTION = 12_000_000
@@ -34,14 +36,6 @@ PRINT = 31
 FACTOR = 0x9E3779B97F4A7C15
 
 
-def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The batches in parts of limited length, each ordered by document."""
-    for batch in batches:
-        part = (batch["text"].str.len().cumsum() // PORTION).to_numpy()
-        for _, docs in batch.groupby(part):
-            yield docs.sort_values("doc_id", ignore_index=True)
-
-
 def _words(texts: pd.Series) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
     """The words of each text, and for all words in a row their hashes, their
     texts' numbers and how many words their texts have from there on."""
@@ -95,7 +89,8 @@ def _probes(size: int, bits: int) -> Callable:
     """Every run of ``size`` words, marked if it is a block."""
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in _portions(batches):
+        for docs in portions(batches, PORTION):
+            docs = docs.sort_values("doc_id", ignore_index=True)
             _, hashes, text, left = _words(docs["text"])
             starts = np.flatnonzero(left >= size)
             if not len(starts):
@@ -140,7 +135,8 @@ def _windows(size: int, bits: int) -> Callable:
     portion share, only the first document asks; the others repeat it."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in _portions(batches):
+        for docs in portions(batches, PORTION):
+            docs = docs.sort_values("doc_id", ignore_index=True)
             half = size // 2
             _, hashes, text, left = _words(docs["text"])
             starts = np.flatnonzero(left >= half)
@@ -184,7 +180,7 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 def _rest(size: int) -> Callable:
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in _portions(batches):
+        for docs in portions(batches, PORTION):
             rows = []
             for text, found in zip(docs["text"], docs["found"]):
                 n_removed = 0

@@ -18,6 +18,7 @@ from lexitally.llm.near_duplicates import near_duplicate_groups
 from lexitally.llm.packing import packed_sequences
 from lexitally.llm.resharding import numbered, reshard, rewrite_shards
 from lexitally.llm.secret_scan import MODEL, secret_spans
+from lexitally.llm.source_divergence import source_divergence
 from lexitally.llm.tokens import tokenizer_path
 from lexitally.llm.vector_search import fixed_point, top_inner_products
 from lexitally.sources.corpus import read_table
@@ -99,3 +100,8 @@ def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = without_copied_passages(read_table(spark, data_dir, "documents"))
     kept = F.array_join(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), " ")
     return rest.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
