@@ -28,6 +28,9 @@ from lexitally.llm.common import portions
 # runs share a bucket.
 PORTION = 12_000_000
 BUCKET = 24_000_000
+# Two to this power is the least number of buckets, so that small collections
+# are spread as widely as large ones.
+LEAST_BITS = 6
 # Documents of a portion that ask for the same run. If more have it, all of
 # them take it for a hit.
 CROWD = 8
@@ -219,7 +222,7 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (length // BUCKET).bit_length()
+    bits = max(LEAST_BITS, (length // BUCKET).bit_length())
     packed, found = "bucket long, ids binary, keys binary", "doc_id long, found binary"
     of_documents = lambda rows: rows.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
     # Both joins use the same shuffled texts.
