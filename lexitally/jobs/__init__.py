@@ -53,6 +53,7 @@ from lexitally.jobs.counts import (
     word_doc_counts,
     word_frequencies,
 )
+from lexitally.jobs.discoveries import news_topics, phrase_search, spelling_variants, word_bursts
 from lexitally.jobs.feed import feed_batch_quality, records_scan, records_vocabulary_report
 from lexitally.jobs.model import label_predictions, label_word_weights
 from lexitally.jobs.reports import (
@@ -95,7 +96,9 @@ __all__ = [
     "label_word_weights",
     "late_arrival_report",
     "list_target_reports",
+    "news_topics",
     "phrase_counts",
+    "phrase_search",
     "records_scan",
     "records_vocabulary_report",
     "redelivery_audit",
@@ -103,6 +106,7 @@ __all__ = [
     "scrub_text",
     "select_text",
     "snapshot_diff",
+    "spelling_variants",
     "target_daily_trend",
     "target_doc_counts",
     "target_doc_counts_by_label",
@@ -123,6 +127,7 @@ __all__ = [
     "vocabulary_growth",
     "vocabulary_report",
     "vocabulary_report_preview",
+    "word_bursts",
     "word_counts",
     "word_counts_by_label",
     "word_counts_by_source",
