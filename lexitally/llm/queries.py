@@ -60,7 +60,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move documents from six shards that keep sources together to eight of
     equal size, rewrite the affected shards and list what lies where."""
-    docs = numbered(read_table(spark, data_dir, "documents"), "row_id")
+    docs = numbered(read_table(spark, data_dir, "documents").drop("shard", "slot"), "row_id")
     dealt = reshard(docs, F.pmod(F.xxhash64("source"), F.lit(6)), shards=8, id_col="row_id")
     path = new_work_dir(spark, "shards")
     rewritten = rewrite_shards(docs, dealt, path, id_col="row_id")

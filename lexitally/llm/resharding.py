@@ -67,9 +67,12 @@ def _numbered_before(df: DataFrame, by: list[str], blocks: list[str], value: Col
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs``, stored with a column ``name`` that holds a different number in
-    every row. It serves as the id where ids may be null or repeated."""
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a column ``name`` that holds a different number in every
+    row. It serves as the id where ids may be null or repeated.
+
+    ``docs`` must be a plain read of files: rows of a file get the same numbers
+    each time it is read, so no copy of the texts has to be stored."""
+    return docs.withColumn(name, F.monotonically_increasing_id())
 
 
 def reshard(docs: DataFrame, old_shard: Column, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
