@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import cache
 
 import numpy as np
@@ -46,18 +47,29 @@ class TextEncoder:
         self._special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[str, bytes] = {}
 
+    def _ending(self, marks: str) -> bytes:
+        if marks not in self._ids:
+            self._ids[marks] = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids[marks]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without any special tokens around it."""
         pieces = [[text] if any(s in text for s in self._special) else _PIECES.findall(text) for text in texts]
+        wanted = set().union(*pieces)
         if len(self._ids) > _KEPT:
-            self._ids.clear()
+            self._ids = {piece: self._ids[piece] for piece in wanted.intersection(self._ids)}
         others = []
-        for piece in set().union(*pieces).difference(self._ids):
-            if piece.removeprefix(" ").isalpha():
-                # Letters alone are never split up before the vocabulary's
-                # merges apply, which saves most of the cost of a call.
-                tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(_SPELLING))
-                self._ids[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+        for piece in wanted.difference(self._ids):
+            # Punctuation after a word has ids of its own.
+            word = piece.rstrip(string.punctuation)
+            if word.removeprefix(" ").isalpha():
+                if word not in self._ids:
+                    # Letters alone are never split up before the vocabulary's
+                    # merges apply, which saves most of the cost of a call.
+                    tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))
+                    self._ids[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+                if word != piece:
+                    self._ids[piece] = self._ids[word] + self._ending(piece[len(word) :])
             else:
                 others.append(piece)
         for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
