@@ -56,7 +56,7 @@ def sampled_texts(docs: DataFrame, id_col: str, columns: list[str], rows: int, b
         keys.join(groups, "by").where(place * F.col("n") <= 2 * rows + 50)
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows).select("id").distinct()
     )
-    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi")
+    texts = docs.join(F.broadcast(chosen.withColumnRenamed("id", id_col)), id_col, "left_semi")
     return texts.dropDuplicates([id_col, *([by] if by else [])]).select(*columns).collect()
 
 

@@ -31,6 +31,11 @@ _LETTER = re.compile(r"[^\W\d_]")
 _BYTES = np.array([b if chr(b).isalpha() or b >= 128 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter of any alphabet; ``½`` and ``²`` are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 def subwords(text: str) -> np.ndarray:
     """The bucket of every subword of a text."""
     found = _BYTES[np.frombuffer(f" {text.lower()} ".encode(), np.uint8)]
@@ -57,7 +62,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a
         text without letters."""
-        if not text or not _LETTER.search(text):
+        if not has_letter(text):
             return UNKNOWN, 0.0
         p = _softmax(self.scale * self.logits(text)[None])[0]
         return self.languages[int(p.argmax())], float(p.max())
@@ -134,7 +139,7 @@ def document_languages(
         for batch in batches:
             rows = []
             for text in batch:
-                lettered = bool(text and _LETTER.search(text))
+                lettered = has_letter(text)
                 lang, score = model.value.predict(text) if model.value else (UNKNOWN, 0.0)
                 rows.append((lang, score, not lettered or bool(model.value) and score < model.value.least_score))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
