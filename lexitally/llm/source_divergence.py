@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
@@ -77,17 +78,23 @@ def _added(parts: list[np.ndarray]) -> np.ndarray:
     return np.vstack([rows[:2, at], np.add.reduceat(rows[2], at)])
 
 
+@lru_cache(256)
+def _below(nodes: int, first: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of so many nodes from ``first`` on with each of its ancestors."""
+    return np.tril_indices(nodes, first - 1, depth)
+
+
 def _corrections(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """By how much the words that two sources both have change the sum of the
     corrections made for each of them alone."""
-    lang, path, counts, parts = None, np.empty((3, 0), np.int64), np.empty(0, np.int64), []
+    lang, path, counts, parts, pairs = None, np.empty((3, 0), np.int64), np.empty(0, np.int64), [], 0
 
     def left(depth: int) -> None:
         """Pair the nodes of the path from ``depth`` on with their ancestors."""
-        block = max(1, PAIRS // path.shape[1])
+        block = max(1, PAIRS // 10 // path.shape[1])
         for first in range(depth, path.shape[1], block):
-            node, above = np.tril_indices(min(block, path.shape[1] - first), first - 1, path.shape[1])
-            node += first
+            node, above = _below(min(block, path.shape[1] - first), first, path.shape[1])
+            node = node + first
             (b, share_b, missing_b), (a, share_a, missing_a) = path[:, node], path[:, above]
             change = abs(share_a - share_b) - abs(share_a - missing_b) - abs(missing_a - share_b) + abs(missing_a - missing_b)
             parts.append(np.stack([a, b, change * counts[node]]))
@@ -106,8 +113,10 @@ def _corrections(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 common = int(differs.argmax()) if differs.any() else n
             if path.shape[1] > common:
                 left(common)
-            if parts and (row_lang != lang or sum(p.shape[1] for p in parts) > PAIRS):
+                pairs += parts[-1].shape[1]
+            if parts and (row_lang != lang or pairs > PAIRS):
                 yield rows()
+                pairs = 0
             lang, path = row_lang, row
             counts = np.concatenate([counts[:common], np.zeros(row.shape[1] - common, np.int64)]) + words
     if path.shape[1]:
@@ -139,15 +148,17 @@ def source_divergence(
     """
     of = lambda column: F.coalesce(column, F.lit(""))
     rows = docs.select(of(lang_col).alias("lang"), of(source_col).alias("source"), of(text_col).alias("text"))
-    counted = rows.mapInPandas(_counts, "lang string, source string, term string, n long, docs long")
-    counted = stored(counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "source-terms")
-    in_lang = counted.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    in_lang = stored(in_lang.drop("docs"), "language-terms")
-    kept = stored(counted.drop("docs").join(in_lang, ["lang", "term"]), "kept-terms")
+    counted = (
+        rows.mapInPandas(_counts, "lang string, source string, term string, n long, docs long")
+        # One shuffle serves the counts of sources and those of languages.
+        .repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    in_lang = lambda column: F.sum(column).over(W.partitionBy("lang", "term"))
+    kept = counted.withColumn("n_lang", in_lang("n")).withColumn("docs", in_lang("docs")).where(F.col("docs") >= min_docs)
+    kept = stored(kept.drop("docs"), "kept-terms")
 
     # The smallest sources come first in a row, as their few different counts
     # make many words share a path.
-    langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
+    langs = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("total_lang"))
     totals = kept.groupBy(*GROUP).agg(F.sum("n").alias("total"), F.count("*").alias("has"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     groups = rows.select(*GROUP).distinct().join(totals, GROUP, "left").join(langs, "lang", "left").select(*GROUP, *map(zero, ("total", "has", "terms", "total_lang")))
