@@ -33,19 +33,17 @@ PAYLOAD_FIELDS = (
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-# Follows a payload when it is parsed.
-_END = "end of payload"
-
-
 def parse_payload(payload: ColumnOrName) -> Column:
     """Payload text as a VARIANT; NULL when it is not valid JSON.
 
     The parser stops after the first value and ignores what follows. The
     payload is therefore parsed as the first element of a list: other text
-    after it breaks the list or moves the closing element from its place.
+    after it breaks the list or moves the closing element from its place. That
+    element is the payload's own hash, which no payload can contain.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), to_col(payload), F.lit(f', "{_END}"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == _END
+    end = F.sha2(to_col(payload), 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), to_col(payload), F.lit(', "'), end, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == end
     return F.when(whole & F.variant_get(listed, "$[2]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
 
 

@@ -53,7 +53,14 @@ from lexitally.jobs.counts import (
     word_doc_counts,
     word_frequencies,
 )
-from lexitally.jobs.discoveries import news_topics, phrase_search, spelling_variants, word_bursts
+from lexitally.jobs.discoveries import (
+    headline_alignment,
+    news_topics,
+    phrase_search,
+    spelling_variants,
+    vocabulary_overlap,
+    word_bursts,
+)
 from lexitally.jobs.feed import feed_batch_quality, records_scan, records_vocabulary_report
 from lexitally.jobs.model import label_predictions, label_word_weights
 from lexitally.jobs.reports import (
@@ -88,6 +95,7 @@ __all__ = [
     "dated_parquet_sink",
     "explode_tokens",
     "feed_batch_quality",
+    "headline_alignment",
     "headline_and_body_word_counts",
     "held_out_oov_words",
     "incremental_vocabulary_merge",
@@ -125,6 +133,7 @@ __all__ = [
     "unique_article_word_counts",
     "validate_articles",
     "vocabulary_growth",
+    "vocabulary_overlap",
     "vocabulary_report",
     "vocabulary_report_preview",
     "word_bursts",

@@ -61,8 +61,7 @@ SELECT article_id, rank, word, term_count, score FROM r WHERE rank <= 10
 def target_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``news`` target, the 20 words that share articles with it most
     beyond chance."""
-    targets = read_target_list(spark, data_dir, "news").select("word").distinct().limit(associations.MAX_TARGETS + 1)
-    return associations.related_words(articles(spark, data_dir, TEXT), [r["word"] for r in targets.collect()], TEXT)
+    return associations.related_words(articles(spark, data_dir, TEXT), read_target_list(spark, data_dir, "news"), TEXT)
 
 
 TARGET_RELATED_WORDS_SQL = """

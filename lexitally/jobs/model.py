@@ -33,7 +33,7 @@ total AS (SELECT count(*) AS total FROM tr),
 weights AS (
   SELECT labels.label::INTEGER AS label, vocab.word, coalesce(n.n, 0)::BIGINT AS word_count,
          ln((coalesce(n.n, 0) + 1) / (coalesce(tl.t, 0) + v.v)) AS log_prob,
-         ln(rl.r / total.total) AS log_prior
+         coalesce(ln(rl.r / total.total), '-infinity'::DOUBLE) AS log_prior
   FROM labels CROSS JOIN vocab CROSS JOIN v CROSS JOIN total
   LEFT JOIN n ON n.label = labels.label AND n.word = vocab.word
   LEFT JOIN tl ON tl.label = labels.label

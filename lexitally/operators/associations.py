@@ -16,7 +16,7 @@ from lexitally.functions.text import tokenize
 from lexitally.functions.timefns import utc_date
 from lexitally.operators.counts import word_counts, word_doc_counts
 from lexitally.operators.dedup import latest_by_key
-from lexitally.operators.sizing import join_word_totals
+from lexitally.operators.sizing import broadcast_if_fits, fits, join_word_totals
 from lexitally.operators.tokens import WORD
 from lexitally.operators.vocabulary import article_term_counts
 from lexitally.sources.storage import stored
@@ -52,7 +52,7 @@ def trending_words(articles: DataFrame, text_col: str = "description", at: str =
     days = per_day.groupBy("day").agg(F.sum("word_count").alias("tokens"))
     days = days.withColumn("tokens_before", F.sum("tokens").over(week)).where("tokens_before > 0")
     before = F.coalesce(F.sum("word_count").over(week.partitionBy(WORD)), F.lit(0))
-    expected = F.col("before") * F.col("tokens") / F.col("tokens_before")
+    expected = F.col("before").cast("double") * F.col("tokens") / F.col("tokens_before")
     risen = (
         per_day.withColumn("before", before).join(F.broadcast(days), "day")
         .withColumn("expected_count", expected).where("word_count > expected_count")
@@ -76,23 +76,27 @@ def article_keywords(articles: DataFrame, text_col: str = "description", key: st
     return _best(scored, key, k).select(key, "rank", WORD, "term_count", "score")
 
 
-def related_words(articles: DataFrame, targets: Sequence[str], text_col: str = "description", k: int = 20) -> DataFrame:
+def related_words(articles: DataFrame, targets: DataFrame | Sequence[str], text_col: str = "description", k: int = 20) -> DataFrame:
     """Per target word, the ``k`` words that share rows with it most beyond
     chance: ``(target, rank, word, rows_together, expected_rows, score)``.
 
-    A word counts once a row. Targets that are no token of any row give no
-    rows.
+    ``targets`` are words, or a table of them in a column ``word``; a list of
+    any length will do. A word counts once a row. Targets that are no token of
+    any row give no rows.
     """
-    wanted = sorted({t for t in targets if t is not None})
+    if not isinstance(targets, DataFrame):
+        targets = articles.sparkSession.createDataFrame([(t,) for t in targets], f"{WORD} string")
+    wanted = targets.where(F.col(WORD).isNotNull()).select(F.col(WORD).alias("target")).distinct()
     n_rows = articles.count()
     holders = stored(word_doc_counts(articles, text_col), "word-rows")
     rows = articles.select(F.array_distinct(tokenize(text_col)).alias("words"))
-    if len(wanted) > MAX_TARGETS:
-        listed = F.broadcast(articles.sparkSession.createDataFrame([(t,) for t in wanted], "target string"))
+    if not fits(wanted, MAX_TARGETS):
+        listed = broadcast_if_fits(wanted)[0]
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "row-words")
         found = rows.select("row", F.explode("words").alias("target")).join(listed, "target").join(rows, "row")
         of_targets = holders.withColumnRenamed(WORD, "target").join(listed, "target")
     else:
+        wanted = sorted(r["target"] for r in wanted.collect())
         literal = F.array_intersect("words", F.lit(wanted).cast("array<string>"))
         found = rows.select(F.explode(literal).alias("target"), "words")
         of_targets = holders.where(F.col(WORD).isin(wanted)).withColumnRenamed(WORD, "target")
@@ -102,8 +106,8 @@ def related_words(articles: DataFrame, targets: Sequence[str], text_col: str = "
     )
     of_targets = of_targets.select("target", F.col("doc_count").alias("target_rows"))
     scored = (
-        together.join(F.broadcast(of_targets), "target").join(holders, WORD)
-        .withColumn("expected_rows", F.col("target_rows") * F.col("doc_count") / F.lit(n_rows))
+        together.join(broadcast_if_fits(of_targets)[0], "target").join(holders, WORD)
+        .withColumn("expected_rows", F.col("target_rows").cast("double") * F.col("doc_count") / F.lit(n_rows))
         .where("rows_together > expected_rows")
         .withColumn("score", _beyond("rows_together", "expected_rows"))
     )

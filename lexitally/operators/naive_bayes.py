@@ -45,7 +45,8 @@ def train_weights(train: DataFrame, text_col: str = "description") -> DataFrame:
     """Per label and training word: ``(label, word, word_count, log_prob,
     log_prior)`` with Laplace smoothing,
     ``log_prob = ln((n(l, w) + 1) / (T(l) + V))`` and
-    ``log_prior = ln(rows(l) / rows)``. Rows whose label is not one of
+    ``log_prior = ln(rows(l) / rows)``, negative infinity for a label without
+    rows. Rows whose label is not one of
     :data:`LABELS` are ignored, which also bounds the broadcast table of
     priors to four rows."""
     train = train.where(F.col("label").isin(*LABELS))
@@ -75,7 +76,8 @@ def train_weights(train: DataFrame, text_col: str = "description") -> DataFrame:
         F.col("word_count"),
         F.ln((F.col("word_count") + 1) / (denom + vocab_size)).alias("log_prob"),
     )
-    return weights.join(priors, "label", "left").select("label", WORD, "word_count", "log_prob", "log_prior")
+    log_prior = F.coalesce("log_prior", F.lit(float("-inf"))).alias("log_prior")
+    return weights.join(priors, "label", "left").select("label", WORD, "word_count", "log_prob", log_prior)
 
 
 def predict(

@@ -20,7 +20,7 @@ from lexitally.plans.current_articles import CurrentArticleStore
 from lexitally.sources.corpus import read_table
 from lexitally.sources.storage import new_work_dir
 from lexitally.sources.targets import read_target_list
-from lexitally.streaming import queries
+from lexitally.streaming import alerts, queries
 from lexitally.streaming.sources import read_file_stream, schema_of, table_glob
 
 
@@ -115,3 +115,24 @@ STREAMING_LATEST_ARTICLES_SQL = """
 SELECT * FROM news_articles
 QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY ingested_at DESC) = 1
 """
+
+
+def live_word_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the articles and return the alerts for words that came up after
+    a month of silence."""
+    work = new_work_dir(spark, "stream-word-alerts")
+    _run(alerts.start_word_arrivals(_stream(spark, data_dir, ARTICLES), f"{work}/store", f"{work}/checkpoint", TEXT))
+    return alerts.read_word_alerts(spark, f"{work}/store")
+
+
+LIVE_WORD_ALERTS_SQL = """
+WITH a AS (SELECT article_id, min(ingested_at) AS t, arg_min(description, ingested_at) AS description
+           FROM news_articles GROUP BY article_id),
+w AS (SELECT DISTINCT article_id, t, unnest(regexp_extract_all(description, '[A-Za-z0-9]+')) AS word FROM a),
+s AS (SELECT word, t, lag(t) OVER (PARTITION BY word ORDER BY t) AS before,
+             count(*) OVER (PARTITION BY word ORDER BY t
+                            RANGE BETWEEN CURRENT ROW AND INTERVAL 48 HOURS FOLLOWING) AS n FROM w)
+SELECT word, t AS started_at, n::BIGINT AS article_count FROM s
+WHERE n >= 3 AND (before IS NULL OR before < t - INTERVAL 720 HOURS)
+  AND t >= (SELECT min(t) FROM a) + INTERVAL 720 HOURS
+"""

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokenize
 from lexitally.operators import topics
+from lexitally.operators.alignment import headline_alignment
 from lexitally.operators.bursts import word_bursts
 from lexitally.operators.spelling import spelling_variants
 from lexitally.operators.topics import learn_topics
 from lexitally.plans import phrase_index
 from lexitally.plans.phrase_index import search_phrases, write_phrase_index
+from lexitally.plans.vocabulary_sketches import vocabulary_overlap, write_vocabulary_sketches
 from lexitally.sources.storage import new_work_dir
+from lexitally.streaming.alerts import read_word_alerts, start_word_arrivals
+from lexitally.streaming.sources import read_file_stream
 
 DAY = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -132,3 +136,62 @@ def test_phrases_are_found_from_the_index_alone(spark, monkeypatch, named_words)
     wanted = [(1, "U.S."), (2, " the  the"), (3, "vice president the"), (4, "president vice"), (5, None), (6, "?"), (7, "the"), (8, "The")]
     found = search_phrases(spark, path, spark.createDataFrame(wanted, "entry int, word string")).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 1, 2), (1, 2, 1, 1), (2, 1, 2, 6), (3, 1, 1, 4), (7, 1, 3, 6), (8, 1, 1, 1)]
+
+
+def test_shared_vocabulary_of_any_period(spark):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    rows = [("a", day(0), "x y"), ("a", day(1), "z z"), ("b", day(0), "y Y"), ("b", day(2), "x"), ("B", day(1), "q"), (None, day(1), "x"), ("c", day(0), None)]
+    path = f"{new_work_dir(spark, 'test-sketches')}/days"
+    for part in (rows[:3], rows[3:]):
+        write_vocabulary_sketches(spark.createDataFrame(part, "source string, ingested_at timestamp, description string"), path)
+    found = lambda *period: sorted(map(tuple, vocabulary_overlap(spark, path, *period).collect()))
+    assert found() == [("B", "a", 1, 3, 0.0), ("B", "b", 1, 3, 0.0), ("a", "b", 3, 3, 0.5)]
+    assert found(None, day(0).date()) == [("a", "b", 2, 2, pytest.approx(1 / 3))]
+    assert found(day(2).date()) == []
+
+
+def plain_alignment(articles, rounds):
+    pairs = [(re.findall("[a-z0-9]+", t.lower()), re.findall("[a-z0-9]+", d.lower())) for t, d in articles if t and d]
+    p = {(h, w): 1.0 for title, text in pairs for h in title for w in text}
+    for _ in range(rounds):
+        got, whole = dict.fromkeys(p, 0.0), {}
+        for title, text in pairs:
+            for h in title:
+                all_words = sum(p[h, w] for w in text)
+                for w in text:
+                    got[h, w] += p[h, w] / all_words
+        for (_, w), value in got.items():
+            whole[w] = whole.get(w, 0.0) + value
+        p = {(h, w): value / whole[w] for (h, w), value in got.items()}
+    return p
+
+
+def test_headline_alignment_equals_a_plain_loop(spark):
+    rng = random.Random(6)
+    pick = lambda n: " ".join(rng.choice(["Oil", "oil", "bank", "cup", "win", "x", "y"]) for _ in range(rng.randint(0, n)))
+    articles = [(pick(4), pick(9)) for _ in range(40)] + [(None, "lost"), ("lost", None), ("?", "lost")]
+    found = headline_alignment(spark.createDataFrame(articles, "title string, description string"), rounds=3, k=2).collect()
+    best = {}
+    for (h, w), value in plain_alignment(articles, 3).items():
+        best.setdefault(w, []).append((-value, h))
+    want = {(w, rank + 1): (h, pytest.approx(-value)) for w, all_h in best.items() for rank, (value, h) in enumerate(sorted(all_h)[:2])}
+    assert {(r["word"], r["rank"]): (r["headline_word"], r["probability"]) for r in found} == want
+
+
+def test_alerts_are_the_same_for_any_batches_and_restarts(spark, scratch):
+    # Made-up arrivals: "storm" is silent for a month, then comes up three times in two days.
+    at = lambda days, hours=0: DAY + dt.timedelta(days=days, hours=hours)
+    rows = [
+        (1, at(0), "calm storm"), (2, at(31), "storm storm"), (3, at(32), "storm"), (4, at(33), "the storm"), (5, at(33, 1), "storm"),
+        (4, at(64), "storm"), (6, at(70), "late"), (7, at(70), "late"), (7, at(71), "late"), (8, at(20), "early"), (9, at(20), "early"), (10, at(20), "early"),
+        (11, at(100), None),
+    ]
+    schema = "article_id long, ingested_at timestamp, description string"
+    want = [("storm", at(31).replace(tzinfo=None), 3)]
+    for name, batches in (("one", [rows]), ("many", [rows[7:], rows[3:7], rows[:3]])):
+        landing, store, checkpoint = (f"{scratch}/{name}/{part}" for part in ("landing", "store", "checkpoint"))
+        for batch in batches:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+            # Each start goes on from the checkpoint of the one before.
+            start_word_arrivals(read_file_stream(spark, landing, schema), store, checkpoint).awaitTermination()
+        assert [tuple(r) for r in read_word_alerts(spark, store).collect()] == want
