@@ -45,6 +45,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = plain
         self._model = self.tokenizer.model
         self._special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._packed = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
         self._ids: dict[str, bytes] = {}
 
     def _ending(self, marks: str) -> bytes:
@@ -66,8 +67,10 @@ class TextEncoder:
                 if word not in self._ids:
                     # Letters alone are never split up before the vocabulary's
                     # merges apply, which saves most of the cost of a call.
-                    tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))
-                    self._ids[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+                    plain = word.isascii()
+                    spelt = word.replace(" ", chr(_SPELLING[32])) if plain else word.encode().decode("latin-1").translate(_SPELLING)
+                    tokens = self._model.tokenize(spelt)
+                    self._ids[word] = b"".join([self._packed[t.id] for t in tokens])
                 if word != piece:
                     self._ids[piece] = self._ids[word] + self._ending(piece[len(word) :])
             else:
