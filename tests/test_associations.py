@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from lexitally import jobs
 from lexitally.operators import associations, sizing
 
 DAY = dt.datetime(2024, 5, 8, 12, tzinfo=dt.timezone.utc)
@@ -39,6 +40,13 @@ def test_related_words_share_rows_beyond_chance(spark, monkeypatch, max_targets)
     assert [tuple(r) for r in got] == [("oil", 1, "price", 2, 1.0, pytest.approx(1 / math.sqrt(2)))]
 
 
+def test_related_words_job_takes_long_target_lists(spark, sf0001, monkeypatch):
+    whole = sorted(map(tuple, jobs.target_related_words(spark, sf0001).collect()))
+    monkeypatch.setattr(associations, "MAX_TARGETS", 2)
+    assert sorted(map(tuple, jobs.target_related_words(spark, sf0001).collect())) == whole
+    assert len({row[0] for row in whole}) > 2
+
+
 @pytest.mark.parametrize("frequent_keys", [1, 100_000])
 def test_phrases_stay_within_a_text(spark, monkeypatch, frequent_keys):
     monkeypatch.setattr(sizing, "FREQUENT_KEYS", frequent_keys)
