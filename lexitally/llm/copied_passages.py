@@ -26,7 +26,7 @@ from lexitally.llm.common import portions
 
 # Characters of the texts that a task handles at a time, and of those whose
 # runs share a bucket.
-PORTION = 12_000_000
+PORTION = 6_000_000
 BUCKET = 24_000_000
 # Two to this power is the least number of buckets, so that small collections
 # are spread as widely as large ones.
