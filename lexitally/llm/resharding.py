@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lexitally.llm.common import small
 from lexitally.sources.storage import stored
 
 # Parts into which the documents of one shard and size class are split, so
@@ -131,5 +130,6 @@ def rewrite_shards(docs: DataFrame, dealt: DataFrame, path: str, id_col: str = "
     moves = dealt.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
     affected = sorted(r["shard"] for r in moves.collect())
     placed = dealt.where(F.col("shard").isin(affected)).select(F.col("doc_id").alias(id_col), "shard", "slot")
-    docs.drop("shard", "slot").join(small(placed), id_col).write.partitionBy("shard").parquet(path)
+    # The texts are shuffled whatever the number of rows, so that cost grows evenly.
+    docs.drop("shard", "slot").join(placed.hint("merge"), id_col).write.partitionBy("shard").parquet(path)
     return affected
