@@ -3,14 +3,19 @@
 Documents walk down a number of independent random trees. At every level a
 tree branches by one minwise token of the document's shingle set, so two sets
 of similarity ``s`` stay together with probability ``s`` a level. The documents
-of a node are compared with each other by sketch, and promising pairs on their
-full sets. With 20 trees and three levels, the chance that two documents just
-at the threshold of 0.8 never meet is below one in a million.
-
-A crowded node is first dealt into parts that share some documents, which joins
-large groups at little cost. The documents outside its largest group then meet
-all others of the node, part by part, so crowding loses no pair. This last step
-grows with the number of such documents times the size of the node.
+of a small node are compared with each other by sketch, and promising pairs on
+their full sets. The first three levels are taken at once, as no node is small
+before. With 20 trees, the chance that two documents just at the threshold of
+0.8 part in all of them is below one in a million.
+
+A node that is still crowded is first dealt into parts that share some
+documents, which joins large groups at little cost. What is left to find are
+links of the documents outside the node's largest group. Where they are few,
+they meet all others of the node, part by part, and no pair is lost. Where they
+are many, the node branches further, by one token or two in turn. That way a
+pair just at the threshold still meets below with a probability of about 0.6,
+however deep the tree, so that one in some two thousand is missed over all
+trees. Pages that only share boilerplate part within a few levels.
 
 Only groups are wanted, not all pairs in them. Each document first tests its
 best partner, which joins most groups. Documents that still have similar ones
@@ -21,7 +26,9 @@ equal sets are one document throughout.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,9 +47,15 @@ LEVELS = 3
 TOKENS = 64
 FACTORS, OFFSETS = np.random.default_rng(5).integers(1, 2**32, (2, TOKENS, 1), dtype=np.uint32) | np.uint32(1)
 # Largest node whose documents are compared with each other at once, and how
-# many documents the parts of a larger one share, about.
+# many documents the parts of a larger one share, about. A long document takes
+# one more place for each so many shingles.
 NODE_SIZE = 1500
 SHARED = 16
+LONG = 10_000
+# A crowded node branches while the documents outside its largest group fill
+# more parts than this, down to the deepest level.
+OUTER_PARTS = 8
+DEEPEST = 40
 # Documents whose shingles a task holds at a time, and shingles of a node that
 # are compared at a time.
 PART = 1000
@@ -111,28 +124,36 @@ def _parts_of(n: Column) -> Column:
 
 
 def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tree nodes with at least two sets, as rows ``(node, id)``: those to
-    compare, with crowded ones dealt into parts, and the crowded ones whole."""
+    """Tree nodes with at least two sets: those to compare, with crowded ones
+    dealt into parts, as rows ``(node, id)``, and the crowded ones whole, as
+    rows ``(node, id, places)``."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     path = F.substring(F.col("sketch"), F.col("tree") * (2 * LEVELS) + 1, F.lit(2 * LEVELS))
-    keyed = sets.select("id", "sketch", tree).select("id", F.xxhash64("tree", path).alias("node"))
-    sizes = stored(keyed.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+    places = F.expr(f"1 + n_shingles div {LONG}").alias("places")
+    keyed = sets.select("id", "sketch", places, tree).select("id", "places", F.xxhash64("tree", path).alias("node"))
+    sizes = stored(keyed.groupBy("node").agg(F.count("*").alias("sets"), F.sum("places").alias("n")).where("sets > 1").drop("sets"), "node-sizes")
     ready = keyed.join(small(sizes.where(F.col("n") <= NODE_SIZE).select("node")), "node")
     crowded = stored(keyed.join(small(sizes.where(F.col("n") > NODE_SIZE)), "node"), "crowded-nodes")
     parts = _parts_of(F.col("n"))
     shared = F.pmod(F.xxhash64("id"), F.floor(F.col("n") / SHARED)) == 0
     part = F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(_part(parts))))
     dealt = crowded.select("node", "id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "id")
-    return ready.select("node", "id").unionByName(dealt), crowded.select("node", "id")
+    return ready.select("node", "id").unionByName(dealt), crowded.select("node", "id", "places")
+
+
+def _branched(nodes: DataFrame) -> DataFrame:
+    """The nodes one level below ``nodes (node, sketch, ...)``. Every node picks
+    the tokens by which its documents branch: one, or two in every other node."""
+    token = lambda k: F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int")
+    twice = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(2)) == 0
+    below = nodes.withColumn("token", F.explode(F.when(twice, F.array_distinct(F.array(token(0), token(1)))).otherwise(F.array(token(0)))))
+    value = F.substring(F.col("sketch"), F.col("token") * 2 + 1, F.lit(2))
+    return below.withColumn("node", F.xxhash64("node", "token", value)).drop("token", "sketch")
 
 
-def _remaining(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+def _facing(placed: DataFrame, largest: DataFrame) -> DataFrame:
     """Nodes ``(node, id)`` in which each set outside the largest group of a
     crowded node meets every other set of that node."""
-    placed = crowded.join(small(groups), "id")
-    counts = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("n"))
-    largest = largest.where("n > inside").select("node", "largest", _parts_of(F.col("inside")).alias("inner"), _parts_of(F.col("n") - F.col("inside")).alias("outer"))
     upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     pair = lambda a, b, kind: F.struct(a.alias("a"), b.alias("b"), F.lit(kind).alias("kind"))
     inner, outer = _part(F.col("inner")), _part(F.col("outer"))
@@ -143,6 +164,23 @@ def _remaining(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.select(F.xxhash64("node", "meets.a", "meets.b", "meets.kind").alias("node"), "id")
 
 
+def _remaining(crowded: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes ``(node, id)`` for what is left to find in crowded ones: links
+    between sets that are not in one group yet."""
+    placed = stored(crowded.join(small(groups), "id"), "crowded-groups")
+    found = []
+    for level in itertools.count(LEVELS):
+        counts = placed.groupBy("node", "component").agg(F.sum("places").alias("n"))
+        largest = counts.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("n"))
+        parts = largest.where("n > inside").select("node", "largest", _parts_of(F.col("inside")).alias("inner"), _parts_of(F.col("n") - F.col("inside")).alias("outer"))
+        parts = stored(parts, "crowded-parts")
+        many = parts.where(F.col("outer") > (OUTER_PARTS if level < DEEPEST else 2**62)).select("node")
+        if many.isEmpty():
+            return reduce(DataFrame.unionByName, [*found, _facing(placed, parts)])
+        found.append(_facing(placed, parts.join(small(many), "node", "left_anti")))
+        placed = stored(_branched(placed.join(small(many), "node").join(sets.select("id", "sketch"), "id")), "crowded-groups")
+
+
 def _similar(nodes: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray, int, np.ndarray, np.ndarray]]:
     """For each set that has any: its node, the node's ids, its place among
     them, and the places of sets with a similar sketch in other groups with
@@ -305,7 +343,7 @@ def near_duplicate_groups(
     )
     groups = settled(nodes, stored(_joined(groups, links), "components"))
     if not crowded.isEmpty():
-        groups = settled(with_sketches(_remaining(crowded, groups)), groups)
+        groups = settled(with_sketches(_remaining(crowded, groups, sets)), groups)
     named = sets.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
