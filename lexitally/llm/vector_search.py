@@ -3,14 +3,18 @@
 Vectors are dealt to shards, and each shard's are arranged in a ball tree. No
 inner product with a vector in a ball exceeds ``q.centre + |q| * radius``, so a
 search visits balls in the order of that bound and stops at the first that
-cannot reach the current k-th best score. Queries come in blocks. Each block
-first searches one shard; the scores found there are where its search of all
-others starts.
+cannot reach the current k-th best score.
+
+Queries travel to the shards, as they are few against the vectors. They do so
+in waves, each over several times as many shards as all before. After every
+wave, a query's k-th best score from all shards so far is where its searches of
+the next wave start, so most of them end at the root.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +27,8 @@ from lexitally.sources.storage import stored
 
 LEAF = 128
 SHARD_ROWS = 20_000
-BLOCK_QUERIES = 2_000
+# How many times as many shards a query has seen after each wave.
+WAVE = 8
 # The score to start from when none is known.
 LOWEST = -(2**63)
 
@@ -95,57 +100,75 @@ def search(tree: Ball, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray,
 
 
 def _stack(vectors: pd.Series, width: int) -> np.ndarray:
+    """Vectors as rows of one width: continued by zeros, or cut."""
     out = np.zeros((len(vectors), width), np.int64)
     for row, vector in zip(out, vectors):
-        row[: len(vector)] = vector
+        row[: len(vector)] = vector[:width]
     return out
 
 
+def _searched(k: int):
+    """Search shards whose rows arrive in order, vectors before queries. A task
+    holds one shard at a time, and its queries only as they pass."""
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, parts, tree = None, [], None
+        for batch in batches:
+            out = []
+            for (at, asking), rows in batch.groupby(["shard", "asking"]):
+                if at != shard:
+                    shard, parts, tree = at, [], None
+                if not asking:
+                    parts.append(rows[["id", "vector"]])
+                    continue
+                if not parts:
+                    continue
+                if tree is None:
+                    held = pd.concat(parts)
+                    vectors, ids = _stack(held["vector"], int(held["vector"].str.len().max())), held["id"].to_numpy()
+                    tree = ball_tree(vectors)
+                for query, own, number, floor in zip(_stack(rows["vector"], vectors.shape[1]), rows["id"], rows["number"], rows["floor"]):
+                    out += [(number, own, -i, score) for score, i in search(tree, vectors, ids, query, own, k, floor)]
+            yield pd.DataFrame(out, columns=["number", "query_id", "vec_id", "score"], dtype="int64")
+
+    return searched
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for each query:
     ``(query_id, rank, vec_id, score)``, ranks from 1.
 
     Both tables have an ``id`` and a ``vector`` of whole numbers, such as
-    :func:`fixed_point` gives. A query is not its own result. Equal scores go
-    by the smaller id; there are fewer results if there are fewer vectors.
-    Shorter vectors count as continued by zeros. Rows with a null id or vector
-    take no part. Repeated rows of ``vectors`` are results of their own. So are
-    repeated queries, and queries that share an id but not the vector: each has
-    its own ``k`` results.
+    :func:`fixed_point` gives; other columns are ignored. A query is not its own
+    result. Equal scores go by the smaller id; there are fewer results if there
+    are fewer vectors. Shorter vectors count as continued by zeros. Rows with a
+    null id or vector take no part. Repeated rows of ``vectors`` are results of
+    their own. So are repeated queries, and queries that share an id but not the
+    vector: each has its own ``k`` results.
     """
     valid = "id is not null and vector is not null"
-    vectors, queries = (t.where(valid).select(F.col("id").cast("long"), "vector") for t in (vectors, queries))
-    vectors = stored(vectors, "vectors")
-    # Queries are told apart by a number of their own, as ids may repeat.
-    queries = stored(queries.withColumn("number", F.monotonically_increasing_id()), "queries")
+    # Rows are told apart by a number of their own, as ids may repeat.
+    vectors, queries = (
+        stored(t.where(valid).select(F.col("id").cast("long"), "vector", F.monotonically_increasing_id().alias("number")), name)
+        for t, name in ((vectors, "vectors"), (queries, "queries")))
     shards = -(-vectors.count() // SHARD_ROWS) or 1
-    blocks = -(-queries.count() // BLOCK_QUERIES) or 1
-
-    def searched(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(found) and len(asked):
-            width = max(map(len, [*found["vector"], *asked["vector"]]))
-            rows, ids = _stack(found["vector"], width), found["id"].to_numpy()
-            tree = ball_tree(rows)
-            for query, own, number, floor in zip(_stack(asked["vector"], width), asked["id"], asked["number"], asked["floor"]):
-                out += [(number, own, -i, score) for score, i in search(tree, rows, ids, query, own, k, floor)]
-        return pd.DataFrame(out, columns=["number", "query_id", "vec_id", "score"], dtype="int64")
-
-    def matched(asked: DataFrame, of_block: Column) -> DataFrame:
-        """Search the shards ``of_block`` for the queries of each block."""
-        pairs = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        placed = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", pairs).where(of_block)
-        wanted = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(of_block)
-        return placed.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(searched, "number long, query_id long, vec_id long, score long")
-
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks)).cast("int"))
-    home = F.col("shard") == F.col("block") % shards
-    first = stored(matched(asked.withColumn("floor", F.lit(LOWEST)), home), "first-results")
-    reached = first.groupBy("number").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    floors = reached.where(F.col("n") >= k).select("number", F.col("least").alias("floor"))
-    rest = matched(asked.join(floors, "number", "left").fillna(LOWEST, ["floor"]), ~home)
+    home = F.pmod(F.xxhash64("number"), F.lit(shards))
+    placed = vectors.select(home.alias("shard"), F.lit(False).alias("asking"), "id", "vector", "number", F.lit(LOWEST).alias("floor"))
     order = W.partitionBy("number").orderBy(F.desc("score"), "vec_id")
-    return (
-        first.unionByName(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    best, seen = None, 0
+    while seen < shards:
+        upto = min(shards, seen * WAVE or 1)
+        asked = queries.withColumn("floor", F.lit(LOWEST))
+        if best is not None:
+            floors = best.where(F.col("rank") == k).select("number", F.col("score").alias("floor"))
+            asked = queries.join(floors, "number", "left").fillna(LOWEST, ["floor"])
+        next_shards = F.explode(F.sequence(F.lit(seen), F.lit(upto - 1)))
+        asked = asked.select("*", next_shards.alias("step")).select(
+            F.pmod(home + F.col("step"), F.lit(shards)).alias("shard"), F.lit(True).alias("asking"), "id", "vector", "number", "floor")
+        in_order = placed.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asking")
+        found = in_order.mapInPandas(_searched(k), "number long, query_id long, vec_id long, score long")
+        if best is not None:
+            found = found.unionByName(best.drop("rank"))
+        best = stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best-so-far")
+        seen = upto
+    return best.select("query_id", "rank", "vec_id", "score")

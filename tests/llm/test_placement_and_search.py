@@ -66,8 +66,8 @@ def test_repeated_queries_have_all_their_results(spark, monkeypatch):
 
 
 def test_search_equals_all_inner_products(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
-    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
+    monkeypatch.setattr(vector_search, "WAVE", 3)
     rng = np.random.default_rng(0)
     vectors = rng.normal(0, 0.3, (1000, 8)).round(2)
     vectors[500:520] = vectors[0]
@@ -84,6 +84,14 @@ def test_search_equals_all_inner_products(spark, monkeypatch):
     assert top_inner_products(table.limit(0), table, k=5).count() == 0
 
 
+def test_search_of_vectors_of_several_lengths_and_of_other_columns(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 2)
+    rows = [(1, [1], 0, "a"), (1, [1], 0, "b"), (2, [0, 5], 0, "c"), (3, [2, 1, 9], 0, "d"), (4, [], 0, "e")]
+    table = spark.createDataFrame(rows, "id long, vector array<long>, number int, shard string")
+    found = top_inner_products(table, table.where("id = 3"), k=4).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(3, 1, 2, 5), (3, 2, 1, 2), (3, 3, 1, 2), (3, 4, 4, 0)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (7, 6)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
