@@ -24,7 +24,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     written out, and no node's neighbours are gathered in one place.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both_ways).where("b > a").select(F.col("b").alias("a"), F.least("a", "root").alias("b")).distinct()
@@ -35,9 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Done once no id that others point at points elsewhere itself, and
+        # none points at two.
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+            edges.select(F.col("b").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+        if ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1").isEmpty():
             break
-        before = state
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots.select("id", F.col("id").alias("component")))

@@ -167,7 +167,7 @@ def _facing(placed: DataFrame, largest: DataFrame) -> DataFrame:
 def _remaining(crowded: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Nodes ``(node, id)`` for what is left to find in crowded ones: links
     between sets that are not in one group yet."""
-    placed = stored(crowded.join(small(groups), "id"), "crowded-groups")
+    placed = crowded.join(small(groups), "id")
     found = []
     for level in itertools.count(LEVELS):
         counts = placed.groupBy("node", "component").agg(F.sum("places").alias("n"))
@@ -281,7 +281,8 @@ def _full_sets(size: int):
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups (id, component)`` after joining those that ``links`` connect."""
-    of = lambda side: small(groups).select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
+    sized = small(groups)
+    of = lambda side: sized.select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
     between = links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
     into = connected_components(stored(between, "links")).select(F.col("id").alias("component"), F.col("component").alias("into"))
     return groups.join(into, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
