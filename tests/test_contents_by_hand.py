@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitally.functions.payload import is_json_object, parse_payload
-from lexitally.jobs import articles, counts
+from lexitally.jobs import articles, counts, reports
 from lexitally.operators.counts import row_count, word_counts, word_frequencies
 from lexitally.operators.naive_bayes import train_weights
 
@@ -59,6 +59,10 @@ RESULTS = {
     counts.token_count_summary: {(1, 2, 5, 2, 3, 2.5), (2, 1, 3, 3, 3, 3.0), (None, 1, 0, 0, 0, 0.0)},
     counts.held_out_oov_words: {("cup", 1), ("final", 1)},
     articles.unique_article_word_counts: {("oil", 1, 1), ("price", 2, 2), ("cup", 1, 1), ("final", 1, 1)},
+    articles.article_term_counts: {(1, "oil", 1), (1, "price", 1), (2, "cup", 1), (2, "final", 1), (2, "price", 1)},
+    articles.article_vocabulary_size: {(1, 2, 2), (2, 3, 3), (3, 0, 0)},
+    counts.label_class_balance: {("train", 1, 2, 1, 1.0), ("test", 2, 1, 1, 0.5), ("test", None, 1, 1, 0.5)},
+    reports.vocabulary_growth: {(SECOND, 6, 4, 4, 4), (dt.date(2024, 3, 3), 2, 2, 0, 4)},
 }
 
 
