@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import count_of, tokenize
+from lexitally.functions.text import count_of, tokenize, word_places
 from lexitally.functions.timefns import utc_date
 from lexitally.operators.tokens import WORD, explode_tokens
 
@@ -16,8 +16,11 @@ def article_term_counts(articles: DataFrame, text_col: str = "description", key:
     """Occurrences of each word in each article: ``(key, word, term_count)``.
 
     Expects one row per key (see :func:`lexitally.operators.dedup.latest_by_key`).
+    Each row is counted by itself, so a task never holds more than one article's
+    words.
     """
-    return explode_tokens(articles, text_col, [key]).groupBy(key, WORD).agg(F.count(F.lit(1)).alias("term_count"))
+    words = articles.select(key, F.inline(word_places(tokenize(text_col))).alias(WORD, "places"))
+    return words.select(key, WORD, F.size("places").cast("long").alias("term_count"))
 
 
 def article_vocabulary_size(

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import contains_word, scrub_text, token_count, tokenize
+from lexitally.functions.text import contains_word, scrub_text, token_count, tokenize, word_places
 from lexitally.operators import counts, targets, tokens
+from lexitally.operators.vocabulary import article_term_counts
 from lexitally.sources.targets import targets_from_words
 
 # Edge rows: case, punctuation, digits, underscores, control characters,
@@ -145,3 +146,17 @@ def test_counts_accept_token_lists(spark, edge):
     assert counts.total_words(tokenized, "tokens").first()[0] == 35
     wanted = targets_from_words(spark, ["the", "Asia"])
     assert targets.target_counts(tokenized, wanted, "tokens").collect() == targets.target_counts(edge, wanted, "text").collect()
+
+
+def test_places_of_words_in_a_row(spark):
+    rows = spark.createDataFrame([(1, "b a b a-b"), (2, ""), (3, None), (4, "x")], "id int, text string")
+    found = {r["id"]: r["places"] for r in rows.select("id", word_places(tokenize("text")).alias("places")).collect()}
+    assert found == {1: [("a", [2, 4]), ("b", [1, 3, 5])], 2: [], 3: None, 4: [("x", [1])]}
+
+
+def test_words_of_an_article_are_counted_in_its_row(spark):
+    articles = spark.createDataFrame([(i, f"w{i} the the") for i in range(5)], "article_id long, description string")
+    counted = article_term_counts(articles)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "HashAggregate" not in plan
+    assert sorted(map(tuple, counted.collect())) == sorted([(i, f"w{i}", 1) for i in range(5)] + [(i, "the", 2) for i in range(5)])
