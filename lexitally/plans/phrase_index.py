@@ -1,8 +1,9 @@
 """A stored index of where words stand, to find phrases without rereading texts.
 
 The index has a row for each word of an article, with the places where it
-stands, and is sorted by word. Parquet keeps the first and last word of every
-part of a file, so a search reads only the parts that its words are in.
+stands. Every file indexes articles of its own and is sorted by word, so that
+building the index shuffles no words. Parquet keeps the first and last word of
+every page of a file, so a search reads only the pages that its words are in.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import tokenize
+from lexitally.functions.text import tokenize, word_places
 from lexitally.operators.sizing import bounded_count
 from lexitally.operators.tokens import WORD
 
@@ -21,9 +22,8 @@ NAMED_WORDS = 20_000
 
 def write_phrase_index(articles: DataFrame, path: str, text_col: str = "description", key: str = "article_id") -> None:
     """Index one row per article under ``path``, which must not exist yet."""
-    tokens = articles.select(key, F.posexplode(tokenize(text_col)).alias("place", WORD))
-    places = tokens.groupBy(WORD, key).agg(F.sort_array(F.collect_list(F.col("place") + 1)).alias("places"))
-    places.orderBy(WORD, key).write.parquet(path)
+    places = articles.select(key, F.inline(word_places(tokenize(text_col))).alias(WORD, "places"))
+    places.select(WORD, key, "places").sortWithinPartitions(WORD, key).write.parquet(path)
 
 
 def search_phrases(spark: SparkSession, path: str, phrases: DataFrame, phrase_col: str = "word", key: str = "article_id") -> DataFrame:
@@ -44,7 +44,10 @@ def search_phrases(spark: SparkSession, path: str, phrases: DataFrame, phrase_co
     # Where the phrase would have to start, by each of its tokens.
     starts = F.transform("places", lambda place: place - F.col("offset"))
     found = index.join(wanted, WORD).select(*names, key, "length", starts.alias("starts"))
-    held = found.groupBy(*names, key, "length").agg(F.collect_list("starts").alias("starts")).where(F.size("starts") == F.col("length"))
+    several = found.where("length > 1").groupBy(*names, key, "length").agg(F.collect_list("starts").alias("starts"))
+    # A single word is found with its row; only the words of longer phrases have to meet.
+    single = found.where("length = 1").withColumn("starts", F.array("starts"))
+    held = single.unionByName(several.where(F.size("starts") == F.col("length")))
     common = F.aggregate(F.slice("starts", 2, F.size("starts")), F.get("starts", F.lit(0)), F.array_intersect)
     hits = held.select(*names, key, common.alias("starts")).where(F.size("starts") > 0)
     return hits.select(*names, key, F.size("starts").cast("long").alias("hits"), F.array_min("starts").cast("long").alias("first_token"))

@@ -138,6 +138,14 @@ def test_phrases_are_found_from_the_index_alone(spark, monkeypatch, named_words)
     assert sorted(map(tuple, found)) == [(1, 1, 1, 2), (1, 2, 1, 1), (2, 1, 2, 6), (3, 1, 1, 4), (7, 1, 3, 6), (8, 1, 1, 1)]
 
 
+def test_every_file_of_the_index_is_sorted_and_has_articles_of_its_own(spark, scratch):
+    articles = spark.range(60).selectExpr("id AS article_id", "concat('w', id, ' the the') AS description").repartition(3)
+    write_phrase_index(articles, f"{scratch}/places")
+    words = F.collect_list("word").alias("words")
+    files = spark.read.parquet(f"{scratch}/places").groupBy(F.input_file_name().alias("file")).agg(words).collect()
+    assert len(files) == 3 and all(f["words"] == sorted(f["words"]) and "the" in f["words"] for f in files)
+
+
 def test_shared_vocabulary_of_any_period(spark):
     day = lambda n: DAY + dt.timedelta(days=n)
     rows = [("a", day(0), "x y"), ("a", day(1), "z z"), ("b", day(0), "y Y"), ("b", day(2), "x"), ("B", day(1), "q"), (None, day(1), "x"), ("c", day(0), None)]
