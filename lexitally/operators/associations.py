@@ -24,6 +24,8 @@ from lexitally.sources.storage import stored
 # Most target words that are looked up in every row at once; rows are joined
 # with a longer list.
 MAX_TARGETS = 10_000
+# Words of articles that a task ranks, about.
+RANKED_ROWS = 1_000_000
 
 
 def _best(scored: DataFrame, by: str, k: int) -> DataFrame:
@@ -73,7 +75,9 @@ def article_keywords(articles: DataFrame, text_col: str = "description", key: st
     holders = stored(terms.groupBy(WORD).agg(F.count(F.lit(1)).alias("holders")), "word-holders")
     rarity = F.ln(F.lit(n_articles + 1) / (F.col("holders") + 1))
     scored = join_word_totals(terms, holders, WORD, "holders").withColumn("score", F.col("term_count") * rarity)
-    return _best(scored, key, k).select(key, "rank", WORD, "term_count", "score")
+    # Ranking sorts a task's rows, so their number is limited.
+    parts = terms.count() // RANKED_ROWS + 1
+    return _best(scored.repartition(parts, key), key, k).select(key, "rank", WORD, "term_count", "score")
 
 
 def related_words(articles: DataFrame, targets: DataFrame | Sequence[str], text_col: str = "description", k: int = 20) -> DataFrame:

@@ -32,6 +32,14 @@ def test_keywords_of_the_latest_delivery(spark):
     }
 
 
+def test_a_task_ranks_a_limited_number_of_words(spark, monkeypatch):
+    monkeypatch.setattr(associations, "RANKED_ROWS", 10)
+    articles = spark.range(50).selectExpr("id AS article_id", "timestamp'2024-05-08' AS ingested_at", "concat('w', id, ' the x') AS description")
+    found = associations.article_keywords(articles, k=1)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["article_id"], r["word"]) for r in found.collect()) == [(i, f"w{i}") for i in range(50)]
+
+
 @pytest.mark.parametrize("max_targets", [1, 10_000])
 def test_related_words_share_rows_beyond_chance(spark, monkeypatch, max_targets):
     monkeypatch.setattr(associations, "MAX_TARGETS", max_targets)
