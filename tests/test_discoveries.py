@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,30 @@ def test_topics_of_two_themes_and_of_odd_texts(spark):
     assert learn_topics(spark.createDataFrame([], "description string"), rounds=1).weights().count() == 0
 
 
+def test_packed_blocks_fit_texts_as_a_plain_loop_does(monkeypatch):
+    rng = np.random.default_rng(3)
+    words = [(row, i) for row in range(40) for i in rng.choice(30, rng.integers(1, 12), replace=False)]
+    texts = pd.DataFrame(words, columns=["row", "id"]).assign(block=0, n=rng.integers(1, 4, len(words))).sample(frac=1, random_state=0)
+    weights = rng.random((30, 2)) + 0.1
+    lexicon = pd.DataFrame(weights, columns=["a", "b"]).assign(id=range(30))
+    lexicon = lexicon[lexicon["id"].isin(texts["id"])].sample(frac=1, random_state=0)
+    want, want_used = {}, np.zeros((2, 30))
+    for row, text in texts.groupby("row"):
+        share, weight = np.full(2, 0.5), weights[text["id"]]
+        for _ in range(topics.FITTING):
+            part = share * weight
+            part *= (text["n"] / part.sum(axis=1)).to_numpy()[:, None]
+            share = part.sum(axis=0) / part.sum()
+        want[row] = share
+        want_used[:, text["id"]] += part.T
+    packed = topics._packed(texts)
+    assert len(packed) == 1
+    for size in (1, 25, 8_000):
+        monkeypatch.setattr(topics, "FITTED_WORDS", size)
+        rows, shares, ids, used = topics._fitted(packed, lexicon, ["a", "b"])
+        assert np.allclose(shares.T, [want[row] for row in rows]) and np.allclose(used, want_used[:, ids])
+
+
 def plain_bursts(days: list[tuple[int, int]], articles: int) -> list[tuple[int, int, int, float]]:
     """The best of all ways to call days calm or bursting. Days hold the
     articles with the word and all articles."""
