@@ -11,11 +11,12 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokenize
-from lexitally.operators import topics
+from lexitally.operators import alignment, topics
 from lexitally.operators.alignment import headline_alignment
 from lexitally.operators.bursts import word_bursts
 from lexitally.operators.spelling import spelling_variants
@@ -23,7 +24,7 @@ from lexitally.operators.topics import learn_topics
 from lexitally.plans import phrase_index
 from lexitally.plans.phrase_index import search_phrases, write_phrase_index
 from lexitally.plans.vocabulary_sketches import vocabulary_overlap, write_vocabulary_sketches
-from lexitally.sources.storage import new_work_dir
+from lexitally.sources.storage import checkpoint_root, file_size, new_work_dir
 from lexitally.streaming.alerts import read_word_alerts, start_word_arrivals
 from lexitally.streaming.sources import read_file_stream
 
@@ -211,6 +212,26 @@ def test_headline_alignment_equals_a_plain_loop(spark):
     assert {(r["word"], r["rank"]): (r["headline_word"], r["probability"]) for r in found} == want
 
 
+def test_headline_alignment_stores_no_pairs_of_words(spark):
+    articles = [(" ".join(f"h{i}x{j}" for j in range(50)), " ".join(f"t{i}x{j}" for j in range(500))) for i in range(20)]
+    before = file_size(spark, checkpoint_root(spark))
+    found = headline_alignment(spark.createDataFrame(articles, "title string, description string"), rounds=2, k=1)
+    assert found.count() == 20 * 500 and headline_alignment(spark.createDataFrame([], "title string, description string")).count() == 0
+    assert file_size(spark, checkpoint_root(spark)) - before < 4 * 20 * 50 * 500
+
+
+def test_headline_words_with_texts_in_many_parts(monkeypatch):
+    monkeypatch.setattr(alignment, "PART", 8)
+    rng = random.Random(7)
+    articles = [([rng.randrange(3) for _ in range(rng.randint(1, 4))], [rng.randrange(6) for _ in range(rng.randint(1, 9))]) for _ in range(60)]
+    batch = pa.record_batch({"title": pa.array([a[0] for a in articles], pa.list_(pa.int32())), "text": pa.array([a[1] for a in articles], pa.list_(pa.int32()))})
+    rows = pa.Table.from_batches(alignment._by_headline_word(iter(batch.slice(i, 20) for i in (0, 20, 40)), np.uint16)).sort_by("headline")
+    want = plain_alignment([[" ".join(map(str, words)) for words in article] for article in articles], 1)
+    got = {h: alignment._shared_out(parts, [], 6) for h, parts in alignment._headline_words(iter(rows.combine_chunks().to_batches()), np.uint16)}
+    whole = sum(np.bincount(words, value, 6) for words, value in got.values())
+    assert {(str(h), str(w)): pytest.approx(v / whole[w]) for h, (words, value) in got.items() for w, v in zip(words, value)} == want
+
+
 def test_alerts_are_the_same_for_any_batches_and_restarts(spark, scratch):
     # Made-up arrivals: "storm" is silent for a month, then comes up three times in two days.
     at = lambda days, hours=0: DAY + dt.timedelta(days=days, hours=hours)
