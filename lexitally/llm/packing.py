@@ -23,13 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.tokens import text_encoder
+from lexitally.llm.tokens import bulk_encoder
 
 CONTEXTS = (256, 512, 1024, 2048)
 END_OF_TEXT = 1
 # Windows in a step group, and documents that are packed together.
 GROUP_WINDOWS = 8
 CHUNK_DOCUMENTS = 4096
+# Pieces that are handed on together.
+PORTION_ROWS = 512
+
+COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group"]
 
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -94,36 +98,45 @@ def step_groups(windows: list[tuple[int, list[Piece]]], size: int = GROUP_WINDOW
 
 def _packed(tokenizer: str, contexts: tuple[int, ...]):
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer)
+        encoder = bulk_encoder(tokenizer)
         base = TaskContext.get().partitionId() << 40
         sequences = groups = 0
         end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-        def rows(ids: list, texts: list[bytes]) -> pd.DataFrame:
+        def rows(ids: list, plain: list[str]) -> Iterator[pd.DataFrame]:
             nonlocal sequences, groups
+            texts = encoder.encode(plain)
+            plain.clear()
+            for k in range(len(texts)):
+                texts[k] += end
             windows = pack([len(t) // 4 for t in texts], contexts)
             of, out = step_groups(windows), []
+            table = lambda: pd.DataFrame(out, columns=COLUMNS).astype({"doc_id": "Int64"})
             for k, (context, pieces) in enumerate(windows):
                 offset = 0
                 for doc, start, length in pieces:
                     out.append((ids[doc], start, length, texts[doc][4 * start : 4 * (start + length)], len(texts[doc]) // 4,
                                 base + sequences + k, offset, context, base + groups + of[k]))
                     offset += length
+                if len(out) >= PORTION_ROWS:
+                    yield table()
+                    out.clear()
+            if out:
+                yield table()
             sequences, groups = sequences + len(windows), groups + max(of, default=-1) + 1
-            return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group"]).astype({"doc_id": "Int64"})
 
         ids: list = []
-        texts: list[bytes] = []
+        texts: list[str] = []
         for docs in batches:
             for at in range(0, len(docs), 512):
                 part = docs.iloc[at : at + 512]
                 ids += [None if pd.isna(i) else int(i) for i in part["doc_id"]]
-                texts += [t + end for t in encoder.encode([t or "" for t in part["text"]])]
+                texts += [t or "" for t in part["text"]]
                 if len(texts) >= CHUNK_DOCUMENTS:
-                    yield rows(ids, texts)
+                    yield from rows(ids, texts)
                     ids, texts = [], []
         if texts:
-            yield rows(ids, texts)
+            yield from rows(ids, texts)
 
     return packed
 
