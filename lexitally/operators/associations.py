phrase_counts: count rare phrases after the shuffle, in limited parts

Symptom: Counting phrases spills to disk once a task reads many articles, and needs more disk than it should.
Evidence: Each scan task kept nearly every phrase that it met in memory, 201 MB in a task over 0.10 GB, though 13.2 of 18.8 million rows still went into the shuffle.
Fix: Only phrases of two common words are added up before the shuffle. The others are counted after it, in as many parts as the number of tokens asks for, and a phrase is moved as one text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 1360 s, shuffle 3.12 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 4.36 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 872 -> 144 MB; at 6 GB of input CPU 7002 -> 5796 s, shuffle 13.62 -> 17.35 GB, spill 10.97 -> 0.58 GB, read 10.61 -> 22.53 GB, longest task 91 -> 32 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1286 -> 1328 s, shuffle 3.12 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 4.36 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 872 -> 144 MB.

@@ -26,6 +26,10 @@ from lexitally.sources.storage import stored
 MAX_TARGETS = 10_000
 # Words of articles that a task ranks, about.
 RANKED_ROWS = 1_000_000
+# Occurrences of phrases that a task counts, about.
+COUNTED_ROWS = 1_000_000
+# A word is common if it makes up more than one in so many tokens.
+COMMON_WORDS = 3_000
 
 
 def _best(scored: DataFrame, by: str, k: int) -> DataFrame:
@@ -124,12 +128,26 @@ def phrase_counts(articles: DataFrame, text_col: str = "description") -> DataFra
 
     ``lift`` is the count over the one to expect if first and second words met
     by chance. Phrases overlap and never join two rows.
+
+    Most phrases are rare: a task that added them up before the shuffle would
+    hold nearly each one it meets. So only phrases of two common words, of which
+    there are few, are added up there. The others are counted after the shuffle,
+    in as many parts as the number of tokens asks for.
     """
-    words = articles.select(tokenize(text_col).alias("words")).where(F.size("words") > 1)
-    following = F.arrays_zip(
-        F.slice("words", 1, F.size("words") - 1).alias("first_word"), F.slice("words", 2, F.size("words") - 1).alias("second_word")
-    )
-    counted = words.select(F.inline(following)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("phrase_count"))
+    words = stored(word_counts(articles, text_col), "word-counts")
+    tokens = words.agg(F.sum("word_count")).first()[0] or 0
+    common = [r[WORD] for r in words.where(F.col("word_count") > tokens / COMMON_WORDS).collect()]
+    tokenized = articles.select(tokenize(text_col).alias("words"))
+    length = F.greatest(F.size("words") - 1, F.lit(0))
+    following = F.arrays_zip(F.slice("words", 1, length).alias("first_word"), F.slice("words", 2, length).alias("second_word"))
+    # No token has a space, and one text takes less room than two.
+    phrase = F.concat_ws(" ", "first_word", "second_word").alias("phrase")
+    often = F.col("first_word").isin(common) & F.col("second_word").isin(common)
+    places = tokenized.select(F.inline(following)).select(phrase, often.alias("often"))
+    rare = places.where("NOT often").select("phrase").repartition(tokens // COUNTED_ROWS + 1, "phrase")
+    both = [rows.groupBy("phrase").agg(F.count(F.lit(1)).alias("phrase_count")) for rows in (places.where("often"), rare)]
+    first, second = (F.substring_index("phrase", " ", i).alias(name) for i, name in ((1, "first_word"), (-1, "second_word")))
+    counted = both[0].unionByName(both[1]).select(first, second, "phrase_count")
     phrases = counted = stored(counted, "phrases")
     for side in ("first", "second"):
         totals = counted.groupBy(f"{side}_word").agg(F.sum("phrase_count").alias(f"{side}_total"))

@@ -9,6 +9,7 @@ import pytest
 
 from lexitally import jobs
 from lexitally.operators import associations, sizing
+from lexitally.sources import storage
 
 DAY = dt.datetime(2024, 5, 8, 12, tzinfo=dt.timezone.utc)
 
@@ -55,14 +56,33 @@ def test_related_words_job_takes_long_target_lists(spark, sf0001, monkeypatch):
     assert len({row[0] for row in whole}) > 2
 
 
+@pytest.mark.parametrize("common_words", [1, 4, 3_000])
 @pytest.mark.parametrize("frequent_keys", [1, 100_000])
-def test_phrases_stay_within_a_text(spark, monkeypatch, frequent_keys):
+def test_phrases_stay_within_a_text(spark, monkeypatch, frequent_keys, common_words):
     monkeypatch.setattr(sizing, "FREQUENT_KEYS", frequent_keys)
+    monkeypatch.setattr(associations, "COMMON_WORDS", common_words)
     rows = spark.createDataFrame([("a b, a b",), ("b c",), ("c",), (None,), ("",)], "description string")
     got = {(r[0], r[1]): (r[2], r[3]) for r in associations.phrase_counts(rows).collect()}
     assert got == {("a", "b"): (2, 2.0), ("b", "a"): (1, 2.0), ("b", "c"): (1, 2.0)}
 
 
+def test_rare_phrases_are_held_only_in_parts_of_limited_size(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(associations, "stored", stored)
+    monkeypatch.setattr(associations, "COUNTED_ROWS", 10)
+    monkeypatch.setattr(associations, "COMMON_WORDS", 4)
+    rows = spark.range(50).selectExpr("concat('the the w', id) AS description")
+    got = {(r[0], r[1]): r[2] for r in associations.phrase_counts(rows).collect()}
+    assert got == {("the", "the"): 50} | {("the", f"w{i}"): 1 for i in range(50)}
+    before_shuffle = plans["phrases"].partition("hashpartitioning(phrase")[2].partition(", 16), REPARTITION_BY_NUM")
+    assert before_shuffle[1] and "Aggregate" not in before_shuffle[2]
+
+
 def test_tables_without_rows(spark):
     schema = "article_id long, ingested_at timestamp, published_at timestamp, description string"
     articles = spark.createDataFrame([], schema)
