@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import tokenize, word_places
 from lexitally.operators.sizing import bounded_count
 from lexitally.operators.tokens import WORD
+from lexitally.sources.storage import small_parts
 
+# Bytes of shuffled texts that a task indexes, about. Its sorted words take some
+# twenty times as much memory.
+INDEXED_BYTES = 8 << 20
 # Most different words of a search that are named in the read itself, so that
 # files are skipped. A longer list is joined with the whole index.
 NAMED_WORDS = 20_000
@@ -23,7 +27,8 @@ NAMED_WORDS = 20_000
 def write_phrase_index(articles: DataFrame, path: str, text_col: str = "description", key: str = "article_id") -> None:
     """Index one row per article under ``path``, which must not exist yet."""
     places = articles.select(key, F.inline(word_places(tokenize(text_col))).alias(WORD, "places"))
-    places.select(WORD, key, "places").sortWithinPartitions(WORD, key).write.parquet(path)
+    with small_parts(articles.sparkSession, INDEXED_BYTES):
+        places.select(WORD, key, "places").sortWithinPartitions(WORD, key).write.parquet(path)
 
 
 def search_phrases(spark: SparkSession, path: str, phrases: DataFrame, phrase_col: str = "word", key: str = "article_id") -> DataFrame:

@@ -19,6 +19,7 @@ from lexitally.functions.text import tokenize
 from lexitally.operators import alignment, topics
 from lexitally.operators.alignment import headline_alignment
 from lexitally.operators.bursts import word_bursts
+from lexitally.operators.dedup import latest_by_key
 from lexitally.operators.spelling import spelling_variants
 from lexitally.operators.topics import learn_topics
 from lexitally.plans import phrase_index
@@ -172,6 +173,19 @@ def test_every_file_of_the_index_is_sorted_and_has_articles_of_its_own(spark, sc
     assert len(files) == 3 and all(f["words"] == sorted(f["words"]) and "the" in f["words"] for f in files)
 
 
+def test_a_task_indexes_texts_of_limited_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(phrase_index, "INDEXED_BYTES", 1 << 20)
+    # Made-up texts that hardly get smaller when packed: 24 MB.
+    parts = ", ' ', ".join(f"sha2(concat(id, 'x{i}'), 512)" for i in range(6))
+    articles = latest_by_key(spark.range(30_000).selectExpr("-id AS article_id", "id AS ingested_at", f"concat({parts}) AS description"))
+    before = dict(spark.conf.getAll)
+    write_phrase_index(articles, f"{scratch}/places")
+    assert dict(spark.conf.getAll) == before
+    index = spark.read.parquet(f"{scratch}/places")
+    files = index.groupBy(F.input_file_name()).agg(F.count_distinct("article_id").alias("articles")).collect()
+    assert len(files) > 8 and max(f["articles"] for f in files) < 30_000 / 8 and sum(f["articles"] for f in files) == 30_000
+
+
 def test_shared_vocabulary_of_any_period(spark):
     day = lambda n: DAY + dt.timedelta(days=n)
     rows = [("a", day(0), "x y"), ("a", day(1), "z z"), ("b", day(0), "y Y"), ("b", day(2), "x"), ("B", day(1), "q"), (None, day(1), "x"), ("c", day(0), None)]
