live_word_alerts: move articles once and only rare words one by one

Symptom: Working out alerts shuffles about ten times as much as it reads, and fills the disk.
Evidence: Lists of words were shuffled when a batch was stored and again when it was read. Then each arrival of each word was shuffled twice, for the days on which it occurs and for the comparison.
Fix: A batch is stored as it comes, and articles are shuffled once, their words as one text. Words are summed up by periods as long as the silence, in which at most one alert can open. Only rare words are then shuffled one by one; at most 100,000 frequent ones are broadcast, however much data there is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 822 s, shuffle 9.72 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.47 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 412 -> 319 MB; at 6 GB of input CPU 4215 -> 3759 s, shuffle 55.81 -> 7.83 GB, spill 0.41 -> 0.00 GB, read 9.50 -> 14.85 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 1280 -> 805 MB; with hot keys, at 1 GB of input CPU 1068 -> 851 s, shuffle 9.72 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.47 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 412 -> 319 MB.

@@ -1,9 +1,9 @@
 """Alerts for words that suddenly come up after a month of silence.
 
-The stream only keeps when each article arrived first and which words it has,
-in a folder for each micro-batch. Alerts are worked out from that store, so they
-are the same for any order and batching of the rows, and a batch that is
-repeated after a stop replaces its own folder.
+The stream only keeps when articles arrived and which words they have, in a
+folder for each micro-batch. Alerts are worked out from that store, so they are
+the same for any order and batching of the rows, and a batch that is repeated
+after a stop replaces its own folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.text import tokenize
 from lexitally.functions.timefns import utc_date
+from lexitally.operators.sizing import join_word_totals
 from lexitally.operators.tokens import WORD
+from lexitally.sources.storage import stored
 from lexitally.streaming.queries import AVAILABLE_NOW
 from lexitally.streaming.sinks import append_epoch
 
@@ -22,7 +24,10 @@ ARRIVALS = "article_id bigint, arrived_at timestamp, words array<string>, batch
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("article_id").agg(F.min_by("words", "arrived_at").alias("words"), F.min("arrived_at").alias("arrived_at"))
+    """When each article arrived first, and its words then."""
+    # As one text, words take half as much room in the shuffle as in a list.
+    text = F.min_by(F.array_join("words", " "), "arrived_at").alias("text")
+    return rows.groupBy("article_id").agg(text, F.min("arrived_at").alias("arrived_at")).select("arrived_at", tokenize("text").alias("words"))
 
 
 def start_word_arrivals(
@@ -32,8 +37,7 @@ def start_word_arrivals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         words = F.coalesce(F.array_distinct(tokenize(text_col)), F.array().cast("array<string>"))
-        rows = batch.select("article_id", F.col("ingested_at").alias("arrived_at"), words.alias("words"))
-        append_epoch(_first_arrivals(rows).select("article_id", "arrived_at", "words"), store_root, batch_id)
+        append_epoch(batch.select("article_id", F.col("ingested_at").alias("arrived_at"), words.alias("words")), store_root, batch_id)
 
     writer = stream.writeStream.queryName("word_arrivals").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle).trigger(**(trigger or AVAILABLE_NOW)).start()
@@ -48,18 +52,27 @@ def read_word_alerts(spark: SparkSession, store_root: str, silent_days: int = 30
     that many days old. Of an article that arrives repeatedly, only the first
     arrival counts.
 
-    Most words are ruled out by the days on which they occur, of which there
-    are no more than in the calendar; only the others' arrivals are compared.
+    Arrivals of a word are first summed up by periods as long as the silence,
+    in each of which one alert can open at most, with the first arrival. That
+    rules out frequent words before their single arrivals would be shuffled.
     """
     rows = spark.read.schema(ARRIVALS).option("basePath", store_root).parquet(f"{store_root}/batch=*")
-    arrivals = _first_arrivals(rows)
-    begun = arrivals.agg(F.min("arrived_at")).first()[0]
-    words = arrivals.select("arrived_at", F.explode("words").alias(WORD))
-    days = words.groupBy(WORD, utc_date("arrived_at").alias("day")).agg(F.min("arrived_at").alias("started_at"), F.max("arrived_at").alias("last"))
+    begun = rows.agg(F.min("arrived_at")).first()[0]
+    words = stored(_first_arrivals(rows), "first-arrivals").select("arrived_at", F.explode("words").alias(WORD))
+    days = max(int(silent_days), 1)
+    period = F.floor(F.unix_date(utc_date("arrived_at")) / days).alias("period")
+    periods = words.groupBy(WORD, period).agg(
+        F.min("arrived_at").alias("started_at"), F.max("arrived_at").alias("last"), F.count("*").alias("arrivals"))
     silence = F.expr(f"INTERVAL {int(silent_days) * 24} HOURS")
-    before = F.lag("last").over(Window.partitionBy(WORD).orderBy("day"))
-    opened = days.withColumn("before", before).where(
-        (F.col("before").isNull() | (F.col("before") < F.col("started_at") - silence)) & (F.col("started_at") >= F.lit(begun) + silence))
-    soon = F.col("started_at") + F.expr(f"INTERVAL {int(within_hours)} HOURS")
-    held = opened.select(WORD, "started_at").join(words, WORD).where((F.col("arrived_at") >= F.col("started_at")) & (F.col("arrived_at") <= soon))
+    by_period = Window.partitionBy(WORD).orderBy("period")
+    soon = by_period.rangeBetween(0, int(within_hours) // (24 * days) + 1)
+    silent = F.col("before").isNull() | (F.col("before") < F.col("started_at") - silence)
+    opens = silent & (F.col("started_at") >= F.lit(begun) + silence) & (F.col("at_most") >= articles)
+    totals = (
+        periods.select("*", F.lag("last").over(by_period).alias("before"), F.sum("arrivals").over(soon).alias("at_most"))
+        .groupBy(WORD).agg(F.sum("arrivals").alias("arrivals"), F.collect_list(F.when(opens, F.col("started_at"))).alias("openings"))
+    )
+    opened = join_word_totals(words, stored(totals, "word-openings"), WORD, "arrivals").select(WORD, "arrived_at", F.explode("openings").alias("started_at"))
+    until = F.col("started_at") + F.expr(f"INTERVAL {int(within_hours)} HOURS")
+    held = opened.where((F.col("arrived_at") >= F.col("started_at")) & (F.col("arrived_at") <= until))
     return held.groupBy(WORD, "started_at").agg(F.count("*").alias("article_count")).where(F.col("article_count") >= articles)

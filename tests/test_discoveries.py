@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokenize
-from lexitally.operators import alignment, topics
+from lexitally.operators import alignment, sizing, topics
 from lexitally.operators.alignment import headline_alignment
 from lexitally.operators.bursts import word_bursts
 from lexitally.operators.dedup import latest_by_key
@@ -263,3 +263,38 @@ def test_alerts_are_the_same_for_any_batches_and_restarts(spark, scratch):
             # Each start goes on from the checkpoint of the one before.
             start_word_arrivals(read_file_stream(spark, landing, schema), store, checkpoint).awaitTermination()
         assert [tuple(r) for r in read_word_alerts(spark, store).collect()] == want
+
+
+def plain_alerts(rows, silent_days, within_hours, articles):
+    first, arrivals = {}, {}
+    for key, at, text in sorted(rows, key=lambda r: r[1]):
+        first.setdefault(key, (at, text))
+    for at, text in first.values():
+        for word in set((text or "").split()):
+            arrivals.setdefault(word, []).append(at)
+    silence, begun, found = dt.timedelta(days=silent_days), min(r[1] for r in rows), []
+    for word, times in arrivals.items():
+        for at in sorted(set(times)):
+            n = sum(at <= t <= at + dt.timedelta(hours=within_hours) for t in times)
+            if n >= articles and at >= begun + silence and not any(at - silence <= t < at for t in times):
+                found.append((word, at.replace(tzinfo=None), n))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("silent_days, within_hours, frequent_keys", [(3, 48, 1), (1, 80, 25), (7, 12, 100_000)])
+def test_alerts_equal_a_plain_loop_and_move_articles_once(spark, scratch, monkeypatch, silent_days, within_hours, frequent_keys):
+    monkeypatch.setattr(sizing, "FREQUENT_KEYS", frequent_keys)
+    # Made-up arrivals every few hours, some of them twice, so that many are just as far apart as the limits.
+    rng = random.Random(silent_days)
+    pick = lambda: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(0, 3)))
+    rows = [(i, DAY + dt.timedelta(hours=12 * rng.randrange(160)), pick() if i % 9 else None) for i in range(150)]
+    rows += [(key, at + dt.timedelta(hours=12 * rng.randrange(1, 40)), "late") for key, at, _ in rows[:40]]
+    schema = "article_id long, ingested_at timestamp, description string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{scratch}/landing")
+    stream = read_file_stream(spark, f"{scratch}/landing", schema, max_files_per_trigger=1)
+    start_word_arrivals(stream, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    alerts = read_word_alerts(spark, f"{scratch}/store", silent_days, within_hours, 2)
+    want = plain_alerts(rows, silent_days, within_hours, 2)
+    assert sorted(map(tuple, alerts.collect())) == want and len(want) > 3
+    # The articles' words were moved once, when the first arrivals were stored.
+    assert "min_by" not in alerts._jdf.queryExecution().executedPlan().toString()
